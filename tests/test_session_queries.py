@@ -1,0 +1,49 @@
+"""Session-analysis jobs cross-checked against DuckDB statements over the same tables."""
+
+import pytest
+
+from sessionlens.operators import cohort, ranking, sampling, sessions, tasks
+from sessionlens.sources import actions
+from tests.compare import assert_same_rows
+from tests.conftest import duck_for
+
+CHECKS = [
+    ("normalize_actions", actions.normalize_actions, actions.NORMALIZED_ACTIONS_SQL),
+    ("scan_actions_by_date", actions.scan_actions_by_date, actions.SCAN_ACTIONS_BY_DATE_SQL),
+    ("action_time_features", actions.action_time_features, actions.ACTION_TIME_FEATURES_SQL),
+    ("session_summary", sessions.session_summary, sessions.SESSION_SUMMARY_SQL),
+    ("sessions_with_users", sessions.sessions_with_users, sessions.SESSIONS_WITH_USERS_SQL),
+    ("visit_length_histogram", sessions.visit_length_histogram, sessions.VISIT_LENGTH_HISTOGRAM_SQL),
+    ("step_length_histogram", sessions.step_length_histogram, sessions.STEP_LENGTH_HISTOGRAM_SQL),
+    ("parse_task_params", tasks.parse_task_params, tasks.TASK_PARAMS_SQL),
+    ("filter_sessions", cohort.filter_sessions, cohort.FILTER_SESSIONS_SQL),
+    ("filtered_session_actions", cohort.filtered_session_actions, cohort.FILTERED_SESSION_ACTIONS_SQL),
+    ("filter_age_range", cohort.filter_age_range, cohort.FILTER_AGE_RANGE_SQL),
+    ("filter_professions", cohort.filter_professions, cohort.FILTER_PROFESSIONS_SQL),
+    ("filter_cities", cohort.filter_cities, cohort.FILTER_CITIES_SQL),
+    ("filter_sex", cohort.filter_sex, cohort.FILTER_SEX_SQL),
+    ("filter_keywords", cohort.filter_keywords, cohort.FILTER_KEYWORDS_SQL),
+    ("filter_clicked_categories", cohort.filter_clicked_categories, cohort.FILTER_CLICKED_CATEGORIES_SQL),
+    ("category_counts", ranking.category_counts, ranking.CATEGORY_COUNTS_SQL),
+    ("top_categories", ranking.top_categories, ranking.TOP_CATEGORIES_SQL),
+    ("top_category_session_clicks", ranking.top_category_session_clicks, ranking.TOP_CATEGORY_SESSION_CLICKS_SQL),
+    ("top_sessions_per_category", ranking.top_sessions_per_category, ranking.TOP_SESSIONS_PER_CATEGORY_SQL),
+    ("top_session_detail", ranking.top_session_detail, ranking.TOP_SESSION_DETAIL_SQL),
+    ("visited_categories", ranking.visited_categories, ranking.VISITED_CATEGORIES_SQL),
+    ("category_click_counts", ranking.category_click_counts, ranking.CATEGORY_CLICK_COUNTS_SQL),
+    ("category_order_counts", ranking.category_order_counts, ranking.CATEGORY_ORDER_COUNTS_SQL),
+    ("category_pay_counts", ranking.category_pay_counts, ranking.CATEGORY_PAY_COUNTS_SQL),
+    ("session_category_clicks", ranking.session_category_clicks, ranking.SESSION_CATEGORY_CLICKS_SQL),
+    ("sessions_per_hour", sampling.sessions_per_hour, sampling.SESSIONS_PER_HOUR_SQL),
+    ("hourly_sample_quota", sampling.hourly_sample_quota, sampling.HOURLY_SAMPLE_QUOTA_SQL),
+    ("session_random_extract", sampling.session_random_extract, sampling.SESSION_RANDOM_EXTRACT_SQL),
+    ("sampled_session_detail", sampling.sampled_session_detail, sampling.SAMPLED_SESSION_DETAIL_SQL),
+]
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name,job,sql", CHECKS, ids=[c[0] for c in CHECKS])
+def test_matches_sql(spark, folder_name, name, job, sql):
+    from tests.conftest import data_root
+    folder = f"{data_root()}/{folder_name}"
+    assert_same_rows(job(spark, folder), duck_for(folder), sql)
