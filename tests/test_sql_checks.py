@@ -1,8 +1,8 @@
-"""Session-analysis jobs cross-checked against DuckDB statements over the same tables."""
+"""Jobs cross-checked against DuckDB statements over the same tables."""
 
 import pytest
 
-from sessionlens.operators import cohort, ranking, sampling, sessions, tasks
+from sessionlens.operators import cohort, ranking, sampling, sessions, staff, tasks
 from sessionlens.sources import actions
 from tests.compare import assert_same_rows
 from tests.conftest import duck_for
@@ -38,6 +38,22 @@ CHECKS = [
     ("hourly_sample_quota", sampling.hourly_sample_quota, sampling.HOURLY_SAMPLE_QUOTA_SQL),
     ("session_random_extract", sampling.session_random_extract, sampling.SESSION_RANDOM_EXTRACT_SQL),
     ("sampled_session_detail", sampling.sampled_session_detail, sampling.SAMPLED_SESSION_DETAIL_SQL),
+    ("semi_join", staff.semi_join, staff.SEMI_JOIN_SQL),
+    ("anti_join", staff.anti_join, staff.ANTI_JOIN_SQL),
+    ("broadcast_left_join", staff.broadcast_left_join, staff.BROADCAST_LEFT_JOIN_SQL),
+    ("band_join", staff.band_join, staff.BAND_JOIN_SQL),
+    ("graded_staff_report", staff.graded_staff_report, staff.GRADED_STAFF_REPORT_SQL),
+    ("group_count_label", staff.group_count_label, staff.GROUP_COUNT_LABEL_SQL),
+    ("group_collect_list", staff.group_collect_list, staff.GROUP_COLLECT_LIST_SQL),
+    ("group_count_distinct", staff.group_count_distinct, staff.GROUP_COUNT_DISTINCT_SQL),
+    ("filter_equals_project", staff.filter_equals_project, staff.FILTER_EQUALS_PROJECT_SQL),
+    ("filter_column_compare", staff.filter_column_compare, staff.FILTER_COLUMN_COMPARE_SQL),
+    ("filter_like", staff.filter_like, staff.FILTER_LIKE_SQL),
+    ("filter_length", staff.filter_length, staff.FILTER_LENGTH_SQL),
+    ("project_decimal_rate", staff.project_decimal_rate, staff.PROJECT_DECIMAL_RATE_SQL),
+    ("project_null_default", staff.project_null_default, staff.PROJECT_NULL_DEFAULT_SQL),
+    ("project_null_flag", staff.project_null_flag, staff.PROJECT_NULL_FLAG_SQL),
+    ("sort_limit", staff.sort_limit, staff.SORT_LIMIT_SQL),
 ]
 
 
