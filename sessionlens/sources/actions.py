@@ -51,9 +51,9 @@ def filter_raw_by_date(raw: DataFrame, start: str | dt.date | None, end: str | d
     return raw.where(predicate)
 
 
-def normalize(raw: DataFrame) -> DataFrame:
-    """Typed action rows: dates, timestamps, NULL for blank keywords, id lists as arrays."""
-    return raw.select(
+def normalized_columns() -> list:
+    """Expressions turning raw action columns into typed ones, in table order."""
+    return [
         parse_day("date").alias("date"),
         F.col("user_id"),
         F.col("session_id"),
@@ -63,7 +63,12 @@ def normalize(raw: DataFrame) -> DataFrame:
         F.col("click_category_id"),
         F.col("click_product_id"),
         *[parse_id_list(c).alias(c) for c in ID_LIST_COLUMNS],
-    )
+    ]
+
+
+def normalize(raw: DataFrame) -> DataFrame:
+    """Typed action rows: dates, timestamps, NULL for blank keywords, id lists as arrays."""
+    return raw.select(*normalized_columns())
 
 
 def load_actions(spark: SparkSession, folder: str, start_date=None, end_date=None) -> DataFrame:

@@ -2,8 +2,8 @@
 
 import pytest
 
-from sessionlens.operators import cohort, ranking, sampling, sessions, staff, tasks
-from sessionlens.sources import actions
+from sessionlens.operators import cohort, ledger, lookup, products, ranking, records, sampling, sessions, staff, tasks
+from sessionlens.sources import actions, catalog, cells, delimited
 from tests.compare import assert_same_rows
 from tests.conftest import duck_for
 
@@ -54,6 +54,14 @@ CHECKS = [
     ("project_null_default", staff.project_null_default, staff.PROJECT_NULL_DEFAULT_SQL),
     ("project_null_flag", staff.project_null_flag, staff.PROJECT_NULL_FLAG_SQL),
     ("sort_limit", staff.sort_limit, staff.SORT_LIMIT_SQL),
+    ("ledger_order", ledger.ledger_order, ledger.LEDGER_ORDER_SQL),
+    ("wide_to_cells", cells.wide_to_cells, cells.WIDE_TO_CELLS_SQL),
+    ("sorted_cell_export", cells.sorted_cell_export, cells.SORTED_CELL_EXPORT_SQL),
+    ("extract_json_fields", products.extract_json_fields, products.EXTRACT_JSON_FIELDS_SQL),
+    ("broadcast_user_lookup", lookup.broadcast_user_lookup, lookup.BROADCAST_USER_LOOKUP_SQL),
+    ("rewrite_kv_records", records.rewrite_kv_records, records.REWRITE_KV_RECORDS_SQL),
+    ("scan_catalog_table", catalog.scan_catalog_table, catalog.SCAN_CATALOG_TABLE_SQL),
+    ("delimited_text_roundtrip", delimited.delimited_text_roundtrip, "SELECT * FROM user_profiles"),
 ]
 
 
