@@ -3,6 +3,7 @@
 import pytest
 
 from sessionlens.operators import cohort, ledger, lookup, products, ranking, records, sampling, sessions, staff, tasks
+from sessionlens.plans import session_task
 from sessionlens.sources import actions, catalog, cells, delimited
 from tests.compare import assert_same_rows
 from tests.conftest import duck_for
@@ -62,6 +63,10 @@ CHECKS = [
     ("rewrite_kv_records", records.rewrite_kv_records, records.REWRITE_KV_RECORDS_SQL),
     ("scan_catalog_table", catalog.scan_catalog_table, catalog.SCAN_CATALOG_TABLE_SQL),
     ("delimited_text_roundtrip", delimited.delimited_text_roundtrip, "SELECT * FROM user_profiles"),
+    ("session_aggr_stat", session_task.session_aggr_stat, session_task.SESSION_AGGR_STAT_SQL),
+    ("session_detail", session_task.session_detail, session_task.SESSION_DETAIL_SQL),
+    ("run_session_task", session_task.run_session_task, session_task.RUN_SESSION_TASK_SQL),
+    ("write_task_results", session_task.write_task_results, session_task.WRITE_TASK_RESULTS_SQL),
 ]
 
 
