@@ -9,12 +9,15 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Settings every job relies on: AQE for runtime re-planning (partition
-# coalescing, skew-join splitting, broadcast conversion from measured sizes)
-# and a pinned zone so that LTZ conversions at the edges stay deterministic.
+# Settings every job relies on: AQE for runtime re-planning (skew-join
+# splitting, broadcast conversion from measured sizes, and coalescing shuffle
+# partitions to the advisory size rather than to the core count, so small
+# intermediate results are not scattered over many tiny files) and a pinned
+# zone so that LTZ conversions at the edges stay deterministic.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",

@@ -28,8 +28,8 @@ def write_delimited(df: DataFrame, path: str) -> None:
     df.select(F.concat_ws(FIELD_SEPARATOR, *fields).alias("value")).write.mode("errorifexists").text(path)
 
 
-def read_delimited(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read delimited text lines with a declared schema (a value that does not fit is NULL)."""
+def parse_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
+    """Split text lines (column ``value``) into the fields of ``schema``."""
     pieces = F.split(F.col("value"), FIELD_SEPARATOR, -1)
     columns = []
     for i, field in enumerate(schema.fields):
@@ -38,7 +38,12 @@ def read_delimited(spark: SparkSession, path: str, schema: T.StructType) -> Data
         if not isinstance(field.dataType, T.StringType):
             value = value.try_cast(field.dataType)
         columns.append(value.alias(field.name))
-    return spark.read.text(path).select(*columns)
+    return lines.select(*columns)
+
+
+def read_delimited(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read delimited text lines with a declared schema (a value that does not fit is NULL)."""
+    return parse_lines(spark.read.text(path), schema)
 
 
 def delimited_text_roundtrip(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:

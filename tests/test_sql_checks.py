@@ -2,7 +2,7 @@
 
 import pytest
 
-from sessionlens.operators import cohort, ledger, lookup, products, ranking, records, sampling, sessions, staff, tasks
+from sessionlens.operators import cohort, graph, ledger, lookup, products, ranking, records, sampling, sessions, staff, tasks
 from sessionlens.plans import session_task
 from sessionlens.sources import actions, catalog, cells, delimited
 from tests.compare import assert_same_rows
@@ -67,6 +67,10 @@ CHECKS = [
     ("session_detail", session_task.session_detail, session_task.SESSION_DETAIL_SQL),
     ("run_session_task", session_task.run_session_task, session_task.RUN_SESSION_TASK_SQL),
     ("write_task_results", session_task.write_task_results, session_task.WRITE_TASK_RESULTS_SQL),
+    ("graph_vertices", graph.graph_vertices, graph.GRAPH_VERTICES_SQL),
+    ("weak_components", graph.weak_components, graph.WEAK_COMPONENTS_SQL),
+    ("strong_components", graph.strong_components, graph.STRONG_COMPONENTS_SQL),
+    ("cycle_edges", graph.cycle_edges, graph.CYCLE_EDGES_SQL),
 ]
 
 
