@@ -2,9 +2,10 @@
 
 The graph is an edge table (``src_code`` guarantees ``dst_code``); vertices
 exist only as endpoints. The component jobs are iterative: a driver loop
-runs one distributed step per round (joins and grouped minimums), checks a
-count for convergence and checkpoints the state to the shared folder so the
-lineage stays short and a lost executor only repeats one round.
+runs one distributed step per round (joins and grouped minimums), writes the
+round's state as a table in the shared folder and reads a count from it for
+convergence, so the lineage stays one round deep and a lost executor only
+repeats one round.
 
 Weak components use large-star/small-star (Kiveris et al., "Connected
 Components in MapReduce and Beyond", 2014), which needs O(log^2 n) rounds

@@ -16,11 +16,12 @@ ACTION_DETAIL_COLUMNS = ["user_id", "session_id", "page_id", "action_time", "sea
                          "order_product_ids", "pay_category_ids", "pay_product_ids"]
 
 
-def category_events(actions: DataFrame) -> DataFrame:
+def category_events(actions: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One (category_id, kind) row per click, and per element of the order and pay lists.
 
     A single generator over each action replaces the three separate scans
-    and the three outer joins of a naive plan.
+    and the three outer joins of a naive plan. ``keep`` names action columns
+    carried along.
     """
     click = F.when(F.col("click_category_id").isNotNull(),
                    F.array(F.struct(F.col("click_category_id").alias("category_id"), F.lit("click").alias("kind"))))
@@ -30,16 +31,29 @@ def category_events(actions: DataFrame) -> DataFrame:
                        lambda c: F.struct(c.alias("category_id"), F.lit("pay").alias("kind")))
     empty = F.array().cast("array<struct<category_id:bigint,kind:string>>")
     events = F.concat(F.coalesce(click, empty), F.coalesce(orders, empty), F.coalesce(pays, empty))
-    return actions.select(F.inline(events)).where(F.col("category_id").isNotNull())
+    return actions.select(*keep, F.inline(events)).where(F.col("category_id").isNotNull())
+
+
+def _kind_counts_agg():
+    return [F.count_if(F.col("kind") == "click").alias("click_count"),
+            F.count_if(F.col("kind") == "order").alias("order_count"),
+            F.count_if(F.col("kind") == "pay").alias("pay_count")]
 
 
 def count_categories(actions: DataFrame) -> DataFrame:
     """Click, order and payment counts per category touched at least once; missing counts are 0."""
-    return category_events(actions).groupBy("category_id").agg(
-        F.count_if(F.col("kind") == "click").alias("click_count"),
-        F.count_if(F.col("kind") == "order").alias("order_count"),
-        F.count_if(F.col("kind") == "pay").alias("pay_count"),
-    )
+    return category_events(actions).groupBy("category_id").agg(*_kind_counts_agg())
+
+
+def count_session_categories(actions: DataFrame) -> DataFrame:
+    """Click, order and payment counts per (session, category), combined map-side."""
+    return category_events(actions, ("session_id",)).groupBy("session_id", "category_id").agg(*_kind_counts_agg())
+
+
+def sum_categories(session_categories: DataFrame) -> DataFrame:
+    """Per-category totals of per-session counts."""
+    return session_categories.groupBy("category_id").agg(
+        *[F.sum(c).cast("bigint").alias(c) for c in ("click_count", "order_count", "pay_count")])
 
 
 def rank_categories(counts: DataFrame, k: int = TOP_CATEGORIES) -> DataFrame:
@@ -78,27 +92,50 @@ def tag(df: DataFrame, task_id: int) -> DataFrame:
 
 
 class TaskDetail:
-    """A task's cohort sessions and in-range cohort actions, built once per task."""
+    """A task's in-range actions, cohort sessions and cohort category counts, built once per task.
+
+    Category work never shuffles raw actions: actions are first reduced to
+    per-(session, category) counts (combined map-side), those rows are kept
+    for cohort sessions, and totals are sums of them. Raw actions are read
+    again only for bounded id sets (top and sampled sessions), through
+    broadcast semi-joins that need no shuffle.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, params: TaskParams):
         self.params = params
-        actions = task_actions(spark, folder, params)
-        self.sessions = cohort_sessions(spark, folder, params, actions)
-        self.detail = cohort_actions(actions, self.sessions)
+        self.actions = task_actions(spark, folder, params)
+        self.sessions = cohort_sessions(spark, folder, params, self.actions)
+        self.session_categories = count_session_categories(self.actions).join(
+            self.sessions.select("session_id"), "session_id", "left_semi")
+
+    @property
+    def detail(self) -> DataFrame:
+        """Every in-range action of the cohort sessions."""
+        return cohort_actions(self.actions, self.sessions)
+
+    def category_counts(self) -> DataFrame:
+        return sum_categories(self.session_categories)
 
     def top_categories(self) -> DataFrame:
-        return rank_categories(count_categories(self.detail))
+        return rank_categories(self.category_counts())
 
     def top_category_clicks(self) -> DataFrame:
-        return session_clicks(self.detail, self.top_categories())
+        # At most TOP_CATEGORIES ids: a proven bound, so broadcast.
+        top = F.broadcast(self.top_categories().select("category_id"))
+        clicked = self.session_categories.where(F.col("click_count") > 0).join(top, "category_id", "left_semi")
+        return clicked.select("category_id", "session_id", "click_count")
 
     def top_sessions(self) -> DataFrame:
         return top_sessions(self.top_category_clicks())
 
+    def actions_of(self, session_ids: DataFrame) -> DataFrame:
+        """In-range actions of a bounded set of cohort sessions (broadcast, no shuffle of actions)."""
+        return self.actions.join(F.broadcast(session_ids.select("session_id").distinct()), "session_id",
+                                 "left_semi").select(*ACTION_DETAIL_COLUMNS)
+
     def top_session_detail(self) -> DataFrame:
-        # At most TOP_CATEGORIES * TOP_SESSIONS ids: a proven bound, so broadcast.
-        ids = F.broadcast(self.top_sessions().select("session_id").distinct())
-        return self.detail.join(ids, "session_id", "left_semi").select(*ACTION_DETAIL_COLUMNS)
+        # At most TOP_CATEGORIES * TOP_SESSIONS ids.
+        return self.actions_of(self.top_sessions())
 
 
 def task_detail(spark: SparkSession, folder: str, task_id: int) -> TaskDetail:
@@ -107,7 +144,7 @@ def task_detail(spark: SparkSession, folder: str, task_id: int) -> TaskDetail:
 
 def category_counts(spark: SparkSession, folder: str, task_id: int = DEFAULT_TASK_ID) -> DataFrame:
     """Click, order and payment counts of every category the task's cohort touched."""
-    return tag(count_categories(task_detail(spark, folder, task_id).detail), task_id)
+    return tag(task_detail(spark, folder, task_id).category_counts(), task_id)
 
 
 def top_categories(spark: SparkSession, folder: str, task_id: int = DEFAULT_TASK_ID) -> DataFrame:

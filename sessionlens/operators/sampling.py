@@ -98,8 +98,7 @@ def sampled_session_detail(spark: SparkSession, folder: str, task_id: int = DEFA
     """All in-range cohort actions of the sessions in the task's sample."""
     detail = task_detail(spark, folder, task_id)
     # The sample has at most n rows: a proven bound, so the ids are broadcast.
-    ids = F.broadcast(draw_sample(detail.sessions, n, seed).select("session_id"))
-    return tag(detail.detail.join(ids, "session_id", "left_semi").select(*ACTION_DETAIL_COLUMNS), task_id)
+    return tag(detail.actions_of(draw_sample(detail.sessions, n, seed)), task_id)
 
 
 # DuckDB statements for cross-checking the sampling jobs.

@@ -16,7 +16,8 @@ PARAM_KEYS = ["startDate", "endDate", "startAge", "endAge", "professionals", "ci
               "keywords", "categoryIds"]
 
 # Task run by the report jobs when the caller names none: a two-day cohort of
-# women aged 19-53, small enough for every sampling quota to be non-zero.
+# women aged 19-53. Its range is short enough that the hourly sample quotas
+# are not all floored to zero, as they are for month-long tasks.
 DEFAULT_TASK_ID = 6
 
 

@@ -46,9 +46,7 @@ def random_extract(detail: TaskDetail, n: int = SAMPLE_SIZE, seed: str = DEFAULT
 def sessions_detail(detail: TaskDetail, sample: DataFrame) -> DataFrame:
     """Actions of the sampled sessions, then actions of the top sessions (each half once)."""
     # Both id sets are bounded: at most n sampled and 10 x 10 ranked sessions.
-    sampled_ids = F.broadcast(sample.select("session_id"))
-    sampled = detail.detail.join(sampled_ids, "session_id", "left_semi").select(*ACTION_DETAIL_COLUMNS)
-    return tag(sampled.unionByName(detail.top_session_detail()), detail.params.task_id)
+    return tag(detail.actions_of(sample).unionByName(detail.top_session_detail()), detail.params.task_id)
 
 
 def task_results(detail: TaskDetail, extract: DataFrame) -> dict[str, DataFrame]:
@@ -87,7 +85,7 @@ def store_task(spark: SparkSession, folder: str, task_id: int, store: str,
     params = load_task_params(spark, folder, task_id)
     detail = TaskDetail(spark, folder, params)
     detail.sessions = detail.sessions.persist(StorageLevel.MEMORY_AND_DISK)
-    detail.detail = detail.detail.persist(StorageLevel.MEMORY_AND_DISK)
+    detail.session_categories = detail.session_categories.persist(StorageLevel.MEMORY_AND_DISK)
     extract = random_extract(detail, n, seed).persist(StorageLevel.MEMORY_AND_DISK)
     run_id = new_run_id()
     try:
@@ -96,7 +94,7 @@ def store_task(spark: SparkSession, folder: str, task_id: int, store: str,
             append_run(df, store, table, run_id)
         publish_run(spark, store, task_id, run_id)
     finally:
-        for df in (extract, detail.detail, detail.sessions):
+        for df in (extract, detail.session_categories, detail.sessions):
             df.unpersist()
     return {table: df.schema for table, df in results.items()}
 
