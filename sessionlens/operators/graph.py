@@ -129,7 +129,7 @@ def weak_labels(edges: DataFrame) -> DataFrame:
     r = _Rounds(edges.sparkSession, "weak-components")
     pairs = r.keep(_canonical(edges.select(F.col("src_code").alias("a"), F.col("dst_code").alias("b")), "a", "b"))
     for _ in range(MAX_ROUNDS):
-        nxt, _counts = r.step(_small_star(_large_star(pairs)))
+        nxt = r.keep(_small_star(_large_star(pairs)))
         diff = nxt.withColumn("_new", F.lit(1)).join(pairs.withColumn("_old", F.lit(1)), ["u", "v"], "full")
         unchanged = diff.where(F.col("_new").isNull() | F.col("_old").isNull()).isEmpty()
         pairs = nxt
@@ -210,8 +210,8 @@ def _colour_pass(r: _Rounds, pairs: DataFrame, vertices: DataFrame) -> DataFrame
     inner = (pairs.join(colour.select(F.col("x").alias("src"), F.col("c").alias("cs")), "src")
              .join(colour.select(F.col("x").alias("dst"), F.col("c").alias("cd")), "dst")
              .where(F.col("cs") == F.col("cd")).select("src", "dst"))
-    inner, _counts = r.step(inner)
-    reached, _counts = r.step(colour.where(F.col("x") == F.col("c")).select("x", F.col("c").alias("label")))
+    inner = r.keep(inner)
+    reached = r.keep(colour.where(F.col("x") == F.col("c")).select("x", F.col("c").alias("label")))
     frontier = reached
     for _ in range(MAX_ROUNDS):
         back = (inner.join(frontier.select(F.col("x").alias("dst"), "label"), "dst")
@@ -220,10 +220,10 @@ def _colour_pass(r: _Rounds, pairs: DataFrame, vertices: DataFrame) -> DataFrame
         frontier, counts = r.step(back)
         if counts["rows"] == 0:
             break
-        reached, _counts = r.step(reached.unionByName(frontier))
+        reached = r.keep(reached.unionByName(frontier))
     else:
         raise NoConvergence("backward search did not converge")
-    return r.keep(reached)
+    return reached
 
 
 def strong_labels(edges: DataFrame) -> DataFrame:
@@ -231,7 +231,7 @@ def strong_labels(edges: DataFrame) -> DataFrame:
     spark = edges.sparkSession
     r = _Rounds(spark, "strong-components")
     pairs = r.keep(edge_pairs(edges))
-    settled = []          # (x, label) frames whose labels are final representatives
+    settled = []          # (x, label) frames over written rounds, labels are final representatives
     contracted = []       # per level: (x, p, s) for vertices replaced by an edge p -> s
     is_end = (F.col("indeg") == 0) | (F.col("outdeg") == 0)
     is_chain = (F.col("indeg") == 1) & (F.col("outdeg") == 1)
@@ -243,15 +243,15 @@ def strong_labels(edges: DataFrame) -> DataFrame:
         if counts["ends"] > 0:
             progressed = True
             ends = deg.where(is_end).select("x")
-            settled.append(r.keep(ends.select("x", F.col("x").alias("label"))))
-            pairs, _counts = r.step(pairs.join(ends.withColumnRenamed("x", "src"), "src", "left_anti")
-                                    .join(ends.withColumnRenamed("x", "dst"), "dst", "left_anti"))
+            settled.append(ends.select("x", F.col("x").alias("label")))
+            pairs = r.keep(pairs.join(ends.withColumnRenamed("x", "src"), "src", "left_anti")
+                           .join(ends.withColumnRenamed("x", "dst"), "dst", "left_anti"))
             deg, counts = r.step(_degrees(pairs), ends=is_end, chain=is_chain)
         if counts["chain"] > 0:
             progressed = True
             chain = deg.where(is_chain).select("x", "nxt", "prv")
             fwd = _jump(r, chain)
-            settled.append(r.keep(fwd.where(~F.col("done")).select("x", F.col("low").alias("label"))))
+            settled.append(fwd.where(~F.col("done")).select("x", F.col("low").alias("label")))
             # A run's first vertex has a predecessor outside the chain: the
             # run's start. Runs are told apart by their last vertex.
             starts = (chain.join(chain.select(F.col("x").alias("prv"), F.lit(True).alias("inner")), "prv", "left")
