@@ -14,7 +14,8 @@ def time_features(ts: Column, reference: dt.datetime, as_of: dt.date | None = No
     Every feature is NULL when ``ts`` is NULL. ``as_of`` defaults to the
     current date of the session.
     """
-    ref = F.lit(reference).cast("timestamp_ntz")
+    # Built from text: a Python datetime literal would pass through the local zone.
+    ref = F.lit(reference.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
     day = F.to_date(ts)
     as_of_day = F.current_date() if as_of is None else F.lit(as_of).cast("date")
     return {

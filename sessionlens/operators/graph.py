@@ -29,7 +29,7 @@ component when the run's start and end share one; otherwise it is alone.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from sessionlens.context import fresh_dir
@@ -68,11 +68,12 @@ class _Rounds:
         return self.spark.read.schema(df.schema).parquet(path)
 
     def step(self, df: DataFrame, **flags) -> tuple[DataFrame, dict[str, int]]:
-        """Write one round's state; count its rows (``rows``) and flagged rows in one small job."""
-        out = self.keep(df)
-        counts = out.agg(F.count(F.lit(1)).alias("rows"),
-                         *[F.count_if(c).alias(name) for name, c in flags.items()]).first()
-        return out, counts.asDict()
+        """Write one round's state, counting its rows (``rows``) and flagged rows during the write."""
+        seen = Observation(f"{self.base.rsplit('/', 1)[-1]}-{self.n + 1}")
+        observed = df.observe(seen, F.count(F.lit(1)).alias("rows"),
+                              *[F.count_if(c).alias(name) for name, c in flags.items()])
+        out = self.keep(observed)
+        return out, dict(seen.get)
 
 
 def edge_pairs(edges: DataFrame) -> DataFrame:

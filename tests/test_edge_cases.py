@@ -231,3 +231,28 @@ def test_components_match_brute_force(spark, name):
     assert strong == _brute_scc(edges)
     weak = {r["vertex_id"]: r["component_id"] for r in graph.weak_labels(df).collect()}
     assert weak == _brute_wcc(edges)
+
+
+def test_reference_time_is_zone_free(spark):
+    from sessionlens.functions.calendar import time_features
+    df = spark.createDataFrame([(dt.datetime(2026, 3, 15, 12, 0, 5),), (None,)], "t timestamp_ntz")
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        feats = time_features(F.col("t"), dt.datetime(2026, 3, 15, 12, 0, 0), dt.date(2026, 3, 16))
+        rows = df.select(*[c.alias(n) for n, c in feats.items()]).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert rows[0]["seconds_from_ref"] == 5 and rows[0]["date_hour"] == "2026-03-15_12"
+    assert rows[0]["is_after"] and not rows[0]["is_before"] and rows[0]["is_day_before"]
+    assert all(v is None for v in rows[1].asDict().values())
+
+
+def test_json_array_fields(spark):
+    from sessionlens.functions.json_fields import json_array_fields
+    # Made-up JSON text with single quotes and non-ASCII keys.
+    text = "[{'名字': '张三', 'age': 3}, {'名字': 'li', 'age': 4}]"
+    df = spark.createDataFrame([(text,), ("not json",)], "j string")
+    rows = df.select(json_array_fields(F.col("j"), "`名字`: string, age: int").alias("a")).collect()
+    assert [(x["名字"], x["age"]) for x in rows[0]["a"]] == [("张三", 3), ("li", 4)]
+    assert rows[1]["a"] is None
