@@ -195,14 +195,25 @@ def _jump(r: _Rounds, chain: DataFrame) -> DataFrame:
     raise NoConvergence("pointer jumping did not converge")
 
 
-def _colour_pass(r: _Rounds, pairs: DataFrame, vertices: DataFrame) -> DataFrame:
-    """One colouring pass: (x, label) for every vertex whose component it settles."""
-    colour = vertices.select("x", F.col("x").alias("c"))
-    for _ in range(MAX_ROUNDS):
+def _colour_pass(r: _Rounds, pairs: DataFrame, vertices: DataFrame, hops: int = 2) -> DataFrame:
+    """One colouring pass: (x, label) for every vertex whose component it settles.
+
+    Each written round takes ``hops`` propagation steps; ``moved`` records
+    whether any step lowered a colour, so a round without moves is the
+    fixpoint.
+    """
+    def hop(colour: DataFrame) -> DataFrame:
         pushed = pairs.join(colour.select(F.col("x").alias("src"), "c"), "src") \
             .groupBy(F.col("dst").alias("x")).agg(F.min("c").alias("pc"))
-        nxt = colour.join(pushed, "x", "left").select(
-            "x", F.least("c", F.coalesce("pc", "c")).alias("c"), (F.col("pc") < F.col("c")).alias("moved"))
+        return colour.join(pushed, "x", "left").select(
+            "x", F.least("c", F.coalesce("pc", "c")).alias("c"),
+            (F.col("moved") | F.coalesce(F.col("pc") < F.col("c"), F.lit(False))).alias("moved"))
+
+    colour = vertices.select("x", F.col("x").alias("c"))
+    for _ in range(MAX_ROUNDS):
+        nxt = colour.select("x", "c", F.lit(False).alias("moved"))
+        for _ in range(hops):
+            nxt = hop(nxt)
         colour, counts = r.step(nxt, moved=F.col("moved"))
         if counts["moved"] == 0:
             break
@@ -245,9 +256,13 @@ def strong_labels(edges: DataFrame) -> DataFrame:
             progressed = True
             ends = deg.where(is_end).select("x")
             settled.append(ends.select("x", F.col("x").alias("label")))
-            pairs = r.keep(pairs.join(ends.withColumnRenamed("x", "src"), "src", "left_anti")
-                           .join(ends.withColumnRenamed("x", "dst"), "dst", "left_anti"))
+            # Left unwritten for now: an anti-join over written tables, written
+            # with the contraction below or, without one, right after the degrees.
+            pairs = (pairs.join(ends.withColumnRenamed("x", "src"), "src", "left_anti")
+                     .join(ends.withColumnRenamed("x", "dst"), "dst", "left_anti"))
             deg, counts = r.step(_degrees(pairs), ends=is_end, chain=is_chain)
+            if counts["chain"] == 0:
+                pairs = r.keep(pairs)
         if counts["chain"] > 0:
             progressed = True
             chain = deg.where(is_chain).select("x", "nxt", "prv")
@@ -258,8 +273,8 @@ def strong_labels(edges: DataFrame) -> DataFrame:
             starts = (chain.join(chain.select(F.col("x").alias("prv"), F.lit(True).alias("inner")), "prv", "left")
                       .where(F.col("inner").isNull()).select("x", F.col("prv").alias("p")))
             first = starts.join(fwd.select("x", "last"), "x").select("last", "p")
-            runs = r.keep(fwd.where(F.col("done")).select("x", F.col("end").alias("s"), "last")
-                          .join(first, "last").select("x", "p", "s"))
+            runs = (fwd.where(F.col("done")).select("x", F.col("end").alias("s"), "last")
+                    .join(first, "last").select("x", "p", "s"))
             contracted.append(runs)
             ids = chain.select("x")
             kept = (pairs.join(ids.withColumnRenamed("x", "src"), "src", "left_anti")
