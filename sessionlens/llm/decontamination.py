@@ -67,16 +67,18 @@ def contaminated(documents: DataFrame, items: DataFrame) -> DataFrame:
     never match, nor do NULL or shorter texts. Rows with equal doc_id and text
     count as one.
     """
-    known = shingled(items.select("item_id", "text")).where(F.size("_shingles") > 0).select("item_id", "_shingles", F.size("_shingles").alias("_size"))
-    known = saved(known.withColumn("_item_print", simhash(F.col("_shingles"))).withColumnRenamed("_shingles", "_item"), "benchmark-items")
+    known = shingled(items.select("item_id", "text")).select("item_id", F.col("_shingles").alias("_item"), F.size("_shingles").alias("_size"))
+    known = saved(known, "benchmark-texts").where("_size > 0")
+    known = saved(known.withColumn("_item_print", simhash(F.col("_item"))), "benchmark-items")
     seeds = saved(known.select("_size", F.posexplode("_item").alias("_at", "_shingle")).distinct(), "benchmark-shingles")
 
-    places = shingled(row_key(documents.select("doc_id", "text"))).select("_row", F.posexplode("_shingles").alias("_pos", "_shingle"))
+    # Without _outer, Spark would also filter on the array's size, and work out the array anew for each of its words.
+    places = shingled(row_key(documents.select("doc_id", "text"))).select("_row", F.posexplode_outer("_shingles").alias("_pos", "_shingle"))
     windows = places.join(seeds, "_shingle").select("_row", F.greatest(F.col("_pos") - F.col("_at"), F.lit(0)).alias("start"), F.col("_size").alias("size")).distinct()
     windows = saved(windows.groupBy("_row").agg(F.collect_list(F.struct("start", "size")).alias("_windows")), "benchmark-windows")
 
     texts = row_key(documents.select("doc_id", "text")).join(windows, "_row")
-    cut = shingled(texts).select("_row", "doc_id", F.explode(F.transform("_windows", lambda w: F.struct(
+    cut = shingled(texts).select("_row", "doc_id", F.explode_outer(F.transform("_windows", lambda w: F.struct(
         w["start"].alias("start"), w["size"].alias("size"), F.slice("_shingles", w["start"] + 1, w["size"]).alias("shingles")))).alias("_window"))
     cut = saved(cut.select("_row", "doc_id", "_window.*").dropDuplicates(["_row", "start", "size"]).withColumn("_print", simhash(F.col("shingles"))), "benchmark-prints")
 

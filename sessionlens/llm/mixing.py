@@ -78,6 +78,23 @@ def mix_plan(documents: DataFrame, budget: float = BUDGET, max_epochs: float = M
     return repetitions(sized, targets, seed)
 
 
+def mix_documents(documents: DataFrame) -> DataFrame:
+    """The documents of the mix, each as often as it is taken, with all their columns.
+
+    Only the plan's ids and counts are shuffled to number the documents; the
+    texts are moved at most once, to meet them. Rows with equal doc_id, source
+    and size share their repetitions out among themselves.
+    """
+    size = F.size(words(F.col("text"))).cast("long")
+    plan = mix_plan(documents.select("doc_id", "source", "text"))
+    counts = plan.groupBy(F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.col("size").alias("_size")).agg(
+        F.sum("repeats").alias("_repeats"), F.count("*").alias("_rows"))
+    counts = saved(counts.select("_id", "_source", "_size", F.ceil(F.col("_repeats") / F.col("_rows")).cast("int").alias("_times")).where("_times > 0"), "mix-counts")
+    taken = documents.select(F.struct("*").alias("_row"), "doc_id", "source", size.alias("_words"))
+    met = taken.join(counts, taken["doc_id"].eqNullSafe(counts["_id"]) & taken["source"].eqNullSafe(counts["_source"]) & (taken["_words"] == counts["_size"]))
+    return met.withColumn("_time", F.explode(F.sequence(F.lit(1), F.col("_times")))).select("_row.*")
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """The words each document gives to a mix of 1.5 times the corpus, sources weighted 3, 1, 2 in turn."""
     plan = mix_plan(read_table(spark, folder, "documents"))

@@ -143,9 +143,10 @@ def find_secrets(documents: DataFrame) -> DataFrame:
     text = F.coalesce(F.col("text"), F.lit(""))
     scanned = documents.select("doc_id", *[known_form(text, *form).alias(name) for name, form in FORMS.items()],
                                matches(text, TOKEN).alias("_tokens"))
+    scanned = saved(scanned, "secret-spans")
     known = F.concat(*FORMS)
     fresh = F.filter("_tokens", lambda t: ~F.exists(known, lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])))
-    tested = saved(scanned.withColumn("_tokens", randomness(fresh)), "secret-spans")
+    tested = saved(scanned.withColumn("_tokens", randomness(fresh)), "secret-tokens")
     limits = text_limits(tested.select(F.inline("_tokens")))
     random = F.filter("_tokens", lambda t: t["doubt"] < F.element_at(F.array(*map(F.lit, limits)), length_class(t["n"]) + 1))
     return tested.select("doc_id", *FORMS, F.transform(random, lambda t: F.struct(t["start"], t["end"])).alias("random"))
