@@ -20,6 +20,8 @@ BANDS, BAND_SAMPLES = 12, 4
 # Shingles in less than this share of the documents all count as rare.
 COMMON = 0.01
 BINS = 1 << 18
+# So many texts left over in a bucket are compared with each other.
+FEW = 32
 
 _SAMPLES = BANDS * BAND_SAMPLES
 _SEEDS = text_arrays.mix(np.arange(1, _SAMPLES + 1, dtype=np.uint64)) | np.uint64(1)
@@ -190,44 +192,46 @@ def near_components(bands: DataFrame, texts: DataFrame, common: tuple[np.ndarray
     """``id`` and ``component`` of every text that is similar to another one which shares a band with it.
 
     ``bands`` has one row for each different text (id, bands). The members of a
-    band's bucket are compared with the bucket's least id only. Who is close to
-    it is linked. A bucket is looked at again without its leader if members of
+    band's bucket are compared with the bucket's least id only, and linked if
+    close to it. A bucket is looked at again without its leader if members of
     different components are left that may be close to one another: those that
     were not close to the leader, and by the triangle inequality the close ones
-    in reach of them. They are then parted further by a second shared band, and
-    so on, which leaves together only what is alike.
+    in reach of them. If few are left, they are compared with each other;
+    otherwise a second shared band parts them further, and so on.
     """
     reach = 1 - SIMILARITY
     all_bands = saved(bands.select("id", F.posexplode("bands").alias("band", "value")), "bands")
     all_bands = all_bands.select("id", F.xxhash64("band", "value").alias("value"), F.expr("shiftleft(1, band)").alias("band"))
     # A bucket is named by the xor of its bands' values, so the order in which they were added doesn't matter.
     buckets = all_bands.select("id", F.col("value").alias("bucket"), F.col("band").alias("used"))
-    links = labels = None
+    few = links = labels = None
     while True:
         leaders = saved(buckets.groupBy("bucket").agg(F.min("id").alias("leader"), F.max("id").alias("last")).where("leader <> last").drop("last"), "leaders")
         claims = saved(buckets.join(leaders, "bucket").where("id <> leader").select("bucket", "used", F.col("id").alias("member"), "leader"), "claims")
-        pairs = claims.select("member", "leader").distinct()
+        pairs = claims.select("member", "leader")
+        pairs = (pairs if few is None else pairs.union(few)).distinct()
         if links is None:
             # Only texts that share a bucket are ever compared; the others aren't moved again.
             alike = saved(pairs.select(F.col("member").alias("doc_id")).union(pairs.select("leader")).distinct(), "candidates")
             texts = saved(texts.join(alike, "doc_id"), "candidate-texts")
         measured = saved(distances(pairs, texts, common), "distances")
         close = measured.where(F.col("distance") <= reach + 1e-9).select(F.col("member").alias("a"), F.col("leader").alias("b"))
-        close = saved(close, "near-links")
         if links is None or not close.isEmpty():
             links = close if links is None else links.union(close)
             labels = components(links)
         apart = claims.join(measured, ["member", "leader"])
-        nearest = saved(apart.where(F.col("distance") > reach + 1e-9).groupBy("bucket").agg(F.min("distance").alias("nearest")), "misses")
-        if nearest.isEmpty():
-            return labels
-        left = apart.join(nearest, "bucket").where(F.col("distance") >= F.col("nearest") - reach).select("bucket", "used", F.col("member").alias("id"))
-        left = saved(left.join(labels, "id", "left").select("bucket", "used", "id", F.coalesce("component", "id").alias("component")), "left")
-        mixed = left.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("bucket")
-        left = saved(left.join(mixed, "bucket").select("bucket", "used", "id"), "left-mixed")
+        nearest = apart.where(F.col("distance") > reach + 1e-9).groupBy("bucket").agg(F.min("distance").alias("nearest"))
+        left = (apart.join(nearest, "bucket").where(F.col("distance") >= F.col("nearest") - reach).select("bucket", "used", F.col("member").alias("id"))
+                .join(labels, "id", "left").select("bucket", "used", "id", F.coalesce("component", "id").alias("component")))
+        left = saved(left, "left")
+        mixed = left.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n")).where("low <> high").select("bucket", "n")
+        left = saved(left.join(mixed, "bucket").drop("component"), "left-mixed")
         if left.isEmpty():
             return labels
-        buckets = (left.join(all_bands, "id").where(F.col("used").bitwiseAND(F.col("band")) == 0)
+        small = left.where(F.col("n") <= FEW)
+        few = saved(small.select("bucket", F.col("id").alias("member")).join(small.select("bucket", F.col("id").alias("leader")), "bucket")
+                    .where("member > leader").select("member", "leader").distinct(), "few")
+        buckets = (left.where(F.col("n") > FEW).join(all_bands, "id").where(F.col("used").bitwiseAND(F.col("band")) == 0)
                    .select("id", F.col("bucket").bitwiseXOR(F.col("value")).alias("bucket"), F.col("used").bitwiseOR(F.col("band")).alias("used")).distinct())
 
 
