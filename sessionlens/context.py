@@ -1,4 +1,4 @@
-"""Session construction, shared work folders and size-checked broadcasts."""
+"""Session construction and shared work folders."""
 
 from __future__ import annotations
 
@@ -6,8 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 # Settings every job relies on: AQE for runtime re-planning (skew-join
 # splitting, broadcast conversion from measured sizes, and coalescing shuffle
@@ -64,15 +63,3 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     if "://" not in path:
         os.makedirs(os.path.dirname(path), exist_ok=True)
     return path
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` only if it provably holds at most ``max_rows`` rows.
-
-    The bound is checked with a row count capped at ``max_rows + 1`` (so the
-    check itself stays cheap); a larger side is returned unhinted and the
-    planner falls back to a shuffle join.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df

@@ -6,14 +6,23 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def json_object(c: Column, schema: str, single_quotes: bool = False) -> Column:
+    """The text read by ``schema`` if it is one whole JSON object, else NULL.
+
+    Text after the object would go unnoticed, so it is read as the only member
+    of an array.
+    """
+    members = F.from_json(F.concat(F.lit("["), c, F.lit("]")), f"array<{schema}>", {"allowSingleQuotes": str(single_quotes).lower()})
+    return F.when(F.size(members) == 1, F.get(members, F.lit(0)))
+
+
 def json_int_field(c: Column, key: str) -> Column:
     """Integer value of ``key`` in a JSON object text, else NULL.
 
     Single-quoted strings and keys are accepted. Malformed text, a missing
     key, or a non-integer value at the key gives NULL.
     """
-    parsed = F.from_json(c, f"`{key}` int", {"allowSingleQuotes": "true", "mode": "PERMISSIVE"})
-    return parsed.getField(key)
+    return json_object(c, f"struct<`{key}`:int>", single_quotes=True).getField(key)
 
 
 def json_array_fields(c: Column, schema: str) -> Column:

@@ -10,9 +10,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Action times: yyyy-MM-dd H:mm:ss with a one- or two-digit hour.
-ACTION_TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{1,2}):(\d{2}):(\d{2})$"
-DAY_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
-INTEGER_PATTERN = r"^[+-]?\d+$"
+# \z is the very end: $ would let a final line break pass.
+ACTION_TIME_PATTERN = r"\A\d{4}-\d{2}-\d{2} \d{1,2}:\d{2}:\d{2}\z"
+DAY_PATTERN = r"\A\d{4}-\d{2}-\d{2}\z"
+INTEGER_PATTERN = r"\A[+-]?\d+\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -22,14 +23,11 @@ def _col(c: Column | str) -> Column:
 def parse_action_time(c: Column | str) -> Column:
     """Text ``yyyy-MM-dd H:mm:ss`` to a zone-less timestamp; anything else is NULL.
 
-    The fields are matched first and then assembled with
-    ``try_make_timestamp_ntz``, which rejects impossible dates and times and
-    does not depend on the session time zone.
+    The layout is matched first; the cast then rejects impossible dates and
+    times, second 60 among them, whatever the session's time zone.
     """
     text = _col(c)
-    parts = [F.regexp_extract(text, ACTION_TIME_PATTERN, i).cast("int") for i in range(1, 7)]
-    return F.when(text.rlike(ACTION_TIME_PATTERN),
-                  F.try_make_timestamp_ntz(*parts)).cast("timestamp_ntz")
+    return F.when(text.rlike(ACTION_TIME_PATTERN), text.try_cast("timestamp_ntz"))
 
 
 def parse_day(c: Column | str) -> Column:
@@ -38,6 +36,11 @@ def parse_day(c: Column | str) -> Column:
     return F.when(text.rlike(DAY_PATTERN), F.try_to_date(text, "yyyy-MM-dd"))
 
 
+def strip_space(c: Column | str) -> Column:
+    """Text without white space of any kind at either end."""
+    return F.regexp_replace(_col(c), r"(?U)\A\s+|\s+\z", "")
+
+
 def blank_to_null(c: Column | str) -> Column:
     """Empty text becomes NULL; any other text is kept exactly."""
     return F.nullif(_col(c), F.lit(""))
@@ -50,7 +53,7 @@ def parse_id_list(c: Column | str) -> Column:
     that are not base-10 integers are dropped; order and repeats are kept.
     """
     text = _col(c)
-    pieces = F.transform(F.split(text, ","), lambda p: F.trim(p))
+    pieces = F.transform(F.split(text, ","), strip_space)
     numeric = F.filter(pieces, lambda p: p.rlike(INTEGER_PATTERN))
     # try_cast turns an out-of-range integer into NULL, which is then dropped.
     ids = F.filter(F.transform(numeric, lambda p: p.try_cast("bigint")), lambda x: x.isNotNull())

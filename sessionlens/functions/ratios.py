@@ -14,5 +14,5 @@ def half_up_ratio(count: Column, total: Column, places: int = 2) -> Column:
     """
     scale = 10 ** places
     numerator = count.cast("long") * (2 * scale) + total.cast("long")
-    rounded = F.when(total > 0, F.floor(numerator / (total.cast("long") * 2)))
+    rounded = F.when(total > 0, F.call_function("div", numerator, total.cast("long") * 2))
     return (rounded.cast("long") / F.lit(float(scale))).cast("double")

@@ -16,16 +16,6 @@ def encode_record(fields: list[tuple[str, Column]]) -> Column:
     return F.concat_ws(FIELD_SEPARATOR, *pairs)
 
 
-def replace_field(record: Column, key: str, value: str) -> Column:
-    """Replace the value of the first piece whose key is ``key``; an absent key adds nothing."""
-    pieces = F.split(record, r"\|")
-    first = F.array_position(F.transform(pieces, lambda p: F.substring_index(p, PAIR_SEPARATOR, 1)), F.lit(key))
-    replaced = F.transform(
-        pieces,
-        lambda p, i: F.when((i + 1) == first, F.lit(f"{key}{PAIR_SEPARATOR}{value}")).otherwise(p))
-    return F.array_join(replaced, FIELD_SEPARATOR)
-
-
 def record_field(record: Column, key: str) -> Column:
     """Value of the first valid piece named ``key``, else NULL.
 

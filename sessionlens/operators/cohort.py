@@ -28,7 +28,7 @@ def age_test(lo: int | None, hi: int | None) -> Column | None:
 
 
 def value_in_test(column: str, values: Sequence[str] | None) -> Column | None:
-    if not values:
+    if values is None:
         return None
     return F.col(column).isin(list(values))
 
@@ -41,7 +41,7 @@ def equals_test(column: str, value: str | None) -> Column | None:
 
 def overlap_test(column: str, values: Sequence | None) -> Column | None:
     """The session's array shares an element with ``values`` (whole-value match)."""
-    if not values:
+    if values is None:
         return None
     wanted = list(values)
     return F.coalesce(F.exists(F.col(column), lambda x: x.isin(wanted)), F.lit(False))
@@ -75,8 +75,8 @@ def cohort_tests(params: TaskParams) -> list[Column | None]:
 
 
 def task_actions(spark: SparkSession, folder: str, params: TaskParams) -> DataFrame:
-    """Normalized actions of the task's day partitions (a missing bound is open)."""
-    return load_actions(spark, folder, params.start_date, params.end_date)
+    """Normalized actions of the task's day partitions (a missing bound is open, but the day must be valid)."""
+    return load_actions(spark, folder, params.start_date, params.end_date).where(F.col("date").isNotNull())
 
 
 def cohort_sessions(spark: SparkSession, folder: str, params: TaskParams,
@@ -113,13 +113,13 @@ def filter_age_range(spark: SparkSession, folder: str, lo: int | None = 25, hi:
 def filter_professions(spark: SparkSession, folder: str,
                        professions: Sequence[str] | None = ("engineer", "teacher", "程序员")) -> DataFrame:
     """Sessions whose user's profession is one of the given texts (exact match)."""
-    return apply_tests(sessions_with_users(spark, folder), [value_in_test("professional", professions)])
+    return apply_tests(sessions_with_users(spark, folder), [value_in_test("professional", professions or None)])
 
 
 def filter_cities(spark: SparkSession, folder: str,
                   cities: Sequence[str] | None = ("Riverton", "Lakeside", "北岭")) -> DataFrame:
     """Sessions whose user's city is one of the given texts (exact match)."""
-    return apply_tests(sessions_with_users(spark, folder), [value_in_test("city", cities)])
+    return apply_tests(sessions_with_users(spark, folder), [value_in_test("city", cities or None)])
 
 
 def filter_sex(spark: SparkSession, folder: str, sex: str | None = "female") -> DataFrame:
@@ -130,13 +130,13 @@ def filter_sex(spark: SparkSession, folder: str, sex: str | None = "female") ->
 def filter_keywords(spark: SparkSession, folder: str,
                     keywords: Sequence[str] | None = ("保温杯", "laptop stand", "mouse")) -> DataFrame:
     """Sessions that searched for any of the given keywords (whole values)."""
-    return apply_tests(sessions_with_users(spark, folder), [overlap_test("search_keywords", keywords)])
+    return apply_tests(sessions_with_users(spark, folder), [overlap_test("search_keywords", keywords or None)])
 
 
 def filter_clicked_categories(spark: SparkSession, folder: str,
                               category_ids: Sequence[int] | None = (0, 40, 44)) -> DataFrame:
     """Sessions that clicked any of the given categories."""
-    return apply_tests(sessions_with_users(spark, folder), [overlap_test("click_category_ids", category_ids)])
+    return apply_tests(sessions_with_users(spark, folder), [overlap_test("click_category_ids", category_ids or None)])
 
 
 

@@ -35,14 +35,6 @@ from pyspark.sql import functions as F
 from sessionlens.context import fresh_dir
 from sessionlens.tables import read_table
 
-# Safety bound on driver-loop rounds; reaching it raises instead of
-# returning a partial labelling.
-MAX_ROUNDS = 100_000
-
-
-class NoConvergence(RuntimeError):
-    """An iterative graph job hit its round bound before its fixpoint."""
-
 
 class _Rounds:
     """State of one iterative job, each round written as a table under a fresh shared folder.
@@ -129,15 +121,13 @@ def weak_labels(edges: DataFrame) -> DataFrame:
     """(vertex_id, component_id): the smallest vertex id of each weakly connected component."""
     r = _Rounds(edges.sparkSession, "weak-components")
     pairs = r.keep(_canonical(edges.select(F.col("src_code").alias("a"), F.col("dst_code").alias("b")), "a", "b"))
-    for _ in range(MAX_ROUNDS):
+    after = None
+    while True:
         nxt = r.keep(_small_star(_large_star(pairs)))
-        diff = nxt.withColumn("_new", F.lit(1)).join(pairs.withColumn("_old", F.lit(1)), ["u", "v"], "full")
-        unchanged = diff.where(F.col("_new").isNull() | F.col("_old").isNull()).isEmpty()
         pairs = nxt
-        if unchanged:
+        before, after = after, nxt.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if before == after:
             break
-    else:
-        raise NoConvergence("weak components did not converge")
     # At the fixpoint every component is a star around its smallest vertex.
     centre = r.keep(pairs.groupBy(F.col("v").alias("vertex_id")).agg(F.min("u").alias("component_id")))
     labels = vertex_ids(edges).join(centre, "vertex_id", "left")
@@ -173,7 +163,7 @@ def _jump(r: _Rounds, chain: DataFrame) -> DataFrame:
              .join(ids, "end", "left")
              .select("x", "end", F.when(first_done, F.col("x")).alias("last"), "low", first_done.alias("done")))
     state, counts = r.step(state, open=~F.col("done"))
-    for _ in range(MAX_ROUNDS):
+    while True:
         if counts["open"] == 0:
             return state
         ahead = state.select(F.col("x").alias("end"), F.col("end").alias("end2"), F.col("last").alias("last2"),
@@ -192,7 +182,6 @@ def _jump(r: _Rounds, chain: DataFrame) -> DataFrame:
             open=~F.col("done"), changed=F.col("changed"))
         if counts["changed"] == 0:
             return state.drop("changed")
-    raise NoConvergence("pointer jumping did not converge")
 
 
 def _colour_pass(r: _Rounds, pairs: DataFrame, vertices: DataFrame, hops: int = 2) -> DataFrame:
@@ -210,22 +199,20 @@ def _colour_pass(r: _Rounds, pairs: DataFrame, vertices: DataFrame, hops: int =
             (F.col("moved") | F.coalesce(F.col("pc") < F.col("c"), F.lit(False))).alias("moved"))
 
     colour = vertices.select("x", F.col("x").alias("c"))
-    for _ in range(MAX_ROUNDS):
+    while True:
         nxt = colour.select("x", "c", F.lit(False).alias("moved"))
         for _ in range(hops):
             nxt = hop(nxt)
         colour, counts = r.step(nxt, moved=F.col("moved"))
         if counts["moved"] == 0:
             break
-    else:
-        raise NoConvergence("colouring did not converge")
     inner = (pairs.join(colour.select(F.col("x").alias("src"), F.col("c").alias("cs")), "src")
              .join(colour.select(F.col("x").alias("dst"), F.col("c").alias("cd")), "dst")
              .where(F.col("cs") == F.col("cd")).select("src", "dst"))
     inner = r.keep(inner)
     reached = r.keep(colour.where(F.col("x") == F.col("c")).select("x", F.col("c").alias("label")))
     frontier = reached
-    for _ in range(MAX_ROUNDS):
+    while True:
         back = (inner.join(frontier.select(F.col("x").alias("dst"), "label"), "dst")
                 .select(F.col("src").alias("x"), "label").distinct()
                 .join(reached.select("x"), "x", "left_anti"))
@@ -233,8 +220,6 @@ def _colour_pass(r: _Rounds, pairs: DataFrame, vertices: DataFrame, hops: int =
         if counts["rows"] == 0:
             break
         reached = r.keep(reached.unionByName(frontier))
-    else:
-        raise NoConvergence("backward search did not converge")
     return reached
 
 
@@ -247,7 +232,7 @@ def strong_labels(edges: DataFrame) -> DataFrame:
     contracted = []       # per level: (x, p, s) for vertices replaced by an edge p -> s
     is_end = (F.col("indeg") == 0) | (F.col("outdeg") == 0)
     is_chain = (F.col("indeg") == 1) & (F.col("outdeg") == 1)
-    for _ in range(MAX_ROUNDS):
+    while True:
         deg, counts = r.step(_degrees(pairs), ends=is_end, chain=is_chain)
         if counts["rows"] == 0:
             break
@@ -289,8 +274,6 @@ def strong_labels(edges: DataFrame) -> DataFrame:
         done = found.select("x")
         pairs = r.keep(pairs.join(done.withColumnRenamed("x", "src"), "src", "left_anti")
                        .join(done.withColumnRenamed("x", "dst"), "dst", "left_anti"))
-    else:
-        raise NoConvergence("strong components did not converge")
 
     labels = _union(r, settled)
     # Resolve contracted runs, latest level first: a run joins its ends'

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sessionlens.functions.parsing import strip_space
 from sessionlens.operators.numbering import number_within_groups
 from sessionlens.tables import read_table
 
@@ -23,7 +24,7 @@ def booking_order(ledger: DataFrame) -> DataFrame:
     trimmed. Numbering is skew-safe: a very active account is spread over
     several tasks.
     """
-    direction = F.trim(F.col("jdbz"))
+    direction = strip_space("jdbz")
     flagged = ledger.withColumn("jdbz", direction)
     is_debit = F.col("jdbz") == F.lit(DEBIT)
     order = [

@@ -4,21 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sessionlens.context import bounded_broadcast
 from sessionlens.tables import read_table
 
-# Largest user table shipped whole to every task; beyond it the join shuffles.
-MAX_BROADCAST_USERS = 2_000_000
 
-
-def lookup_users(actions: DataFrame, users: DataFrame, max_rows: int = MAX_BROADCAST_USERS) -> DataFrame:
+def lookup_users(actions: DataFrame, users: DataFrame) -> DataFrame:
     """Each action with its user's name and age; actions of unknown users are dropped.
 
-    The user side is broadcast only after a capped count proves it small, so
-    the action log is never shuffled for a small dimension; a larger user
-    table falls back to a shuffle join (with AQE splitting hot users).
+    Spark broadcasts the user table while its files are small, so the action
+    log isn't shuffled then; otherwise the join shuffles and hot users are split.
     """
-    profile = bounded_broadcast(users.select("user_id", "username", "age"), max_rows)
+    profile = users.select("user_id", "username", "age")
     return actions.select("user_id", "date", "action_time").join(profile, "user_id", "inner") \
         .select("user_id", "username", "age", "date", "action_time")
 

@@ -2,67 +2,43 @@
 
 ``row_number() OVER (PARTITION BY g ORDER BY k)`` sends every row of a group
 to one task, so a group holding a third of the data becomes a straggler. Here
-the rows are range-partitioned on ``(g, k)`` instead, which splits a hot group
-over many sorted partitions. Each partition numbers its rows locally, and a
-group that continues from earlier partitions gets an offset: only the first
-group of a partition can continue, so the offset table has at most one row
-per partition and is broadcast.
+the rows are range-partitioned on ``(g, k)`` and written with their partition's
+number. A group then runs through partitions in order: each part of it is
+numbered by itself and shifted by the rows of the group in earlier parts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-_PID = "_sl_pid"
-_LOCAL = "_sl_local_seq"
-
-
-def _local_numbering(group_cols: Sequence[str]):
-    """Number rows per group within one sorted partition (carrying across Arrow batches)."""
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        last_key, last_seq = None, 0
-        for pdf in batches:
-            if pdf.empty:
-                yield pdf.assign(**{_LOCAL: pd.Series(dtype="int64")})
-                continue
-            keys = pd.MultiIndex.from_frame(pdf[list(group_cols)].astype(object)).to_flat_index()
-            starts = pd.Series(keys != pd.Series(keys).shift(1).values, index=pdf.index)
-            starts.iloc[0] = keys[0] != last_key
-            group_no = starts.cumsum()
-            seq = pdf.groupby(group_no.values).cumcount().to_numpy() + 1
-            if keys[0] == last_key:
-                seq[group_no.values == group_no.iloc[0]] += last_seq
-            last_key, last_seq = keys[-1], int(seq[-1])
-            yield pdf.assign(**{_LOCAL: seq.astype("int64")})
-
-    return run
+from sessionlens.context import fresh_dir
 
 
 def number_within_groups(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column],
                          seq_name: str = "seq", num_partitions: int | None = None) -> DataFrame:
-    """Add ``seq_name`` = 1, 2, ... per group in ``order``, without a per-group task."""
+    """Add ``seq_name`` = 1, 2, ... per group in ``order``, without a per-group task.
+
+    Range bounds are sampled, so a second exchange of the same rows may cut
+    them elsewhere. Rows and counts therefore come from one written table.
+    """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sort_keys = [F.col(c) for c in group_cols] + list(order)
-    ranged = df.repartitionByRange(n, *sort_keys).sortWithinPartitions(*sort_keys)
-    ranged = ranged.withColumn(_PID, F.spark_partition_id())
-    out_schema = T.StructType(ranged.schema.fields + [T.StructField(_LOCAL, T.LongType(), False)])
-    local = ranged.mapInPandas(_local_numbering(group_cols), out_schema)
-
-    # Rows per (partition, group); a group's offset in a partition is the
-    # number of its rows in earlier partitions. Only the first group of each
-    # partition can have a non-zero offset, so at most n rows survive. The
-    # counts read the same range exchange as ``local``, which Spark reuses.
-    segments = ranged.groupBy(_PID, *group_cols).agg(F.count(F.lit(1)).alias("_rows"))
-    w = Window.partitionBy(*group_cols).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (segments.withColumn("_offset", F.coalesce(F.sum("_rows").over(w), F.lit(0)))
-               .where(F.col("_offset") > 0).select(_PID, *group_cols, "_offset"))
-    numbered = local.join(F.broadcast(offsets), [_PID, *group_cols], "left")
-    seq = (F.col(_LOCAL) + F.coalesce(F.col("_offset"), F.lit(0))).cast("int")
-    return numbered.withColumn(seq_name, seq).drop(_PID, _LOCAL, "_offset")
+    path = fresh_dir(spark, "numbered-parts")
+    df.repartitionByRange(n, *[F.col(c) for c in group_cols], *order).withColumn("_part", F.spark_partition_id()).write.parquet(path)
+    parts = spark.read.parquet(path)
+
+    # Only the first group of a partition can continue from earlier ones, so
+    # at most n offsets remain, and they go to every task.
+    earlier = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (parts.groupBy("_part", *group_cols).agg(F.count("*").alias("_rows"))
+               .withColumn("_offset", F.sum("_rows").over(earlier)).where("_offset > 0")
+               .select(F.col("_part").alias("_of"), *[F.col(c).alias(f"_of_{c}") for c in group_cols], "_offset"))
+    own = parts.withColumn("_own", F.row_number().over(Window.partitionBy("_part", *group_cols).orderBy(*order)))
+    same = F.col("_part") == F.col("_of")
+    for c in group_cols:
+        same = same & F.col(c).eqNullSafe(F.col(f"_of_{c}"))
+    seq = (F.col("_own") + F.coalesce("_offset", F.lit(0))).cast("int")
+    return own.join(F.broadcast(offsets), same, "left").select(*df.columns, seq.alias(seq_name))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessionlens.functions.records import encode_record, record_field, replace_field
+from sessionlens.functions.records import encode_record, record_field
 from sessionlens.operators.sessions import SESSION_SUMMARY_SQL, session_summary
 
 RECORD_FIELDS = ["session_id", "search_keywords", "click_category_ids", "visit_length", "step_length",
@@ -23,17 +23,18 @@ def encode_sessions(sessions: DataFrame, key: str | None = None, value: str | No
     def joined(c: str):
         return F.array_join(F.transform(F.col(c), lambda x: x.cast("string")), ",")
 
-    record = encode_record([
+    fields = [
         ("session_id", F.col("session_id")),
         ("search_keywords", joined("search_keywords")),
         ("click_category_ids", joined("click_category_ids")),
         ("visit_length", F.col("visit_length")),
         ("step_length", F.col("step_length")),
-        ("start_time", F.date_format("start_time", "yyyy-MM-dd HH:mm:ss")),
-    ])
+        ("start_time", F.col("start_time").cast("string")),
+    ]
     if key is not None:
-        record = replace_field(record, key, value if value is not None else "")
-    return sessions.select("session_id", record.alias("record"))
+        # Before the fields are joined: a value may hold the separator itself.
+        fields = [(name, F.lit(value) if name == key else column) for name, column in fields]
+    return sessions.select("session_id", encode_record(fields).alias("record"))
 
 
 def decode_records(records: DataFrame) -> DataFrame:

@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 
 from sessionlens.operators.cohort import task_detail_sql, task_sessions_sql
 from sessionlens.operators.ranking import ACTION_DETAIL_COLUMNS, tag, task_detail
-from sessionlens.operators.sessions import SESSION_SUMMARY_SQL, session_summary, session_summary_sql
+from sessionlens.operators.sessions import SESSION_SUMMARY_SQL, session_summary
 from sessionlens.operators.tasks import DEFAULT_TASK_ID
-from sessionlens.sources.actions import NORMALIZED_ACTIONS_SQL, scan_actions_by_date_sql
 
 SAMPLE_SIZE = 100
 DEFAULT_SEED = "sessionlens"
@@ -46,9 +45,9 @@ def hour_quotas(per_hour: DataFrame, n: int = SAMPLE_SIZE) -> DataFrame:
     everything = Window.partitionBy()
     with_totals = per_hour.withColumn("day_count", F.sum("session_count").over(by_date))
     days = F.size(F.collect_set("date").over(everything))
-    per_day = F.floor(F.lit(n) / days).cast("long")
+    per_day = F.call_function("div", F.lit(n), days)
     quota = F.least(F.col("session_count"),
-                    F.floor(F.col("session_count") * per_day / F.col("day_count")).cast("long"))
+                    F.call_function("div", F.col("session_count") * per_day, F.col("day_count")))
     return with_totals.select("date", "hour", "session_count", "day_count", quota.alias("quota"))
 
 
@@ -80,7 +79,7 @@ def sessions_per_hour(spark: SparkSession, folder: str, start_date=None, end_dat
 
 
 def hourly_sample_quota(spark: SparkSession, folder: str, n: int = SAMPLE_SIZE,
-                        start_date: str | None = "2026-03-10", end_date: str | None = "2026-03-11") -> DataFrame:
+                        start_date: str | None = None, end_date: str | None = None) -> DataFrame:
     """Per (date, hour): sessions, sessions that day, and the hour's share of a sample of ``n``."""
     return hour_quotas(count_per_hour(session_summary(spark, folder, start_date, end_date)), n)
 
@@ -146,13 +145,7 @@ WHERE session_id IN (SELECT session_id FROM ({task_sample_sql(task_id, n, seed)}
 """
 
 
-def _range_sessions_sql(start_date: str, end_date: str) -> str:
-    raw = scan_actions_by_date_sql(start_date, end_date)
-    normalized = NORMALIZED_ACTIONS_SQL.replace("FROM visit_actions", f"FROM ({raw})")
-    return session_summary_sql(normalized)
-
-
 SESSIONS_PER_HOUR_SQL = per_hour_sql(SESSION_SUMMARY_SQL)
-HOURLY_SAMPLE_QUOTA_SQL = quotas_sql(_range_sessions_sql("2026-03-10", "2026-03-11"))
+HOURLY_SAMPLE_QUOTA_SQL = quotas_sql(SESSION_SUMMARY_SQL)
 SESSION_RANDOM_EXTRACT_SQL = task_sample_sql(DEFAULT_TASK_ID)
 SAMPLED_SESSION_DETAIL_SQL = task_sampled_detail_sql(DEFAULT_TASK_ID)

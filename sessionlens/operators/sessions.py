@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sessionlens.functions.calendar import clock_seconds
 from sessionlens.functions.ratios import half_up_ratio
 from sessionlens.sources.actions import NORMALIZED_ACTIONS_SQL, load_actions
 from sessionlens.tables import read_table
@@ -41,7 +42,7 @@ def summarize_sessions(actions: DataFrame) -> DataFrame:
     )
     return agg.select(
         "session_id", "user_id", "search_keywords", "click_category_ids", "start_time", "end_time",
-        F.timestamp_diff("SECOND", F.col("start_time"), F.col("end_time")).alias("visit_length"),
+        (clock_seconds(F.col("end_time")) - clock_seconds(F.col("start_time"))).alias("visit_length"),
         "step_length",
     )
 

@@ -1,22 +1,18 @@
 """Relational reports over the staff, department and salary-grade tables.
 
 Semi/anti/outer joins, a strict band join, grouped counts and lists, text
-pattern flags, exact decimal projections and a sorted top-n. The department
-and grade tables are dimension tables: they are broadcast only behind an
-explicit row-count bound, otherwise the planner falls back to shuffle joins.
+pattern flags, exact decimal projections and a sorted top-n. All joins are by key, so Spark
+broadcasts a small side and shuffles otherwise.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sessionlens.context import bounded_broadcast
 from sessionlens.tables import read_table
 
 STAFF_COLUMNS = ["empno", "ename", "job", "mgr", "hiredate", "sal", "comm", "deptno"]
-# Largest dimension table that is broadcast to every task.
-MAX_BROADCAST_ROWS = 100_000
 
 # Labels of the headcount report: "many people" for 5 or more, else "few people".
 LARGE_GROUP_LABEL = "人数较多"
@@ -53,7 +49,7 @@ def anti_join(spark: SparkSession, folder: str) -> DataFrame:
 
 def with_departments(staff: DataFrame, departments: DataFrame) -> DataFrame:
     """Every staff row with its department's name and location where known."""
-    dims = bounded_broadcast(departments.select("deptno", "dname", "loc"), MAX_BROADCAST_ROWS)
+    dims = departments.select("deptno", "dname", "loc")
     return staff.join(dims, "deptno", "left").select(*STAFF_COLUMNS, "dname", "loc")
 
 
@@ -62,15 +58,21 @@ def broadcast_left_join(spark: SparkSession, folder: str) -> DataFrame:
     return with_departments(_staff(spark, folder), _departments(spark, folder))
 
 
+def salary_bin(sal: Column) -> Column:
+    """Salaries by eighths of a doubling: never falling with ``sal``, and few whatever the amounts."""
+    return F.floor(F.log2(F.greatest(sal, F.lit(1.0))) * 8).cast("int")
+
+
 def grade_band(staff: DataFrame, grades: DataFrame) -> DataFrame:
     """Join each salary to the grade with ``losal < sal < hisal`` (both bounds strict).
 
-    A theta join: with the bounded grade table broadcast it runs as a
-    broadcast nested-loop join, streaming the staff side without a shuffle.
+    Salaries and bands meet on the bins they touch, so tables of any size
+    join by key; the exact test follows.
     """
-    bands = bounded_broadcast(grades.select("grade", "losal", "hisal"), MAX_BROADCAST_ROWS)
-    cond = (staff["sal"] > bands["losal"]) & (staff["sal"] < bands["hisal"])
-    return staff.join(bands, cond, "inner").drop("losal", "hisal")
+    bins = F.sequence(salary_bin(F.col("losal")), salary_bin(F.col("hisal")))
+    bands = grades.where("losal < hisal").select("grade", "losal", "hisal", F.explode(bins).alias("_bin"))
+    placed = staff.where("sal is not null").withColumn("_bin", salary_bin(F.col("sal")))
+    return placed.join(bands, "_bin").where("sal > losal and sal < hisal").drop("_bin", "losal", "hisal")
 
 
 def band_join(spark: SparkSession, folder: str) -> DataFrame:

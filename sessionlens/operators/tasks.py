@@ -8,6 +8,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sessionlens.functions.json_fields import json_object
 from sessionlens.functions.parsing import parse_day, parse_id_list, split_list_param
 from sessionlens.tables import read_table
 
@@ -52,7 +53,7 @@ def parse_params(tasks: DataFrame) -> DataFrame:
     entry only nulls that filter; text that is not a JSON object makes the
     task invalid and every filter NULL.
     """
-    params = F.from_json(F.col("task_param"), "map<string,string>")
+    params = json_object(F.col("task_param"), "map<string,string>")
     valid = params.isNotNull()
     first = {key: _first(params, key) for key in PARAM_KEYS}
 

@@ -97,7 +97,7 @@ def normalize_actions(spark: SparkSession, folder: str) -> DataFrame:
 
 def action_time_features(spark: SparkSession, folder: str,
                          reference: dt.datetime = dt.datetime(2026, 3, 15, 12, 0, 0),
-                         as_of: dt.date | None = dt.date(2026, 3, 16)) -> DataFrame:
+                         as_of: dt.date | None = None) -> DataFrame:
     """Per action: date and time text, an hour key, seconds from ``reference`` and day flags."""
     actions = normalize_actions(spark, folder).select("session_id", "action_time")
     features = time_features(F.col("action_time"), reference, as_of)
@@ -150,7 +150,7 @@ SELECT session_id, action_time,
   date_diff('second', TIMESTAMP '2026-03-15 12:00:00', action_time) AS seconds_from_ref,
   action_time < TIMESTAMP '2026-03-15 12:00:00' AS is_before,
   action_time > TIMESTAMP '2026-03-15 12:00:00' AS is_after,
-  CAST(action_time AS DATE) = DATE '2026-03-16' AS is_as_of_day,
-  CAST(action_time AS DATE) = DATE '2026-03-15' AS is_day_before
+  CAST(action_time AS DATE) = current_date AS is_as_of_day,
+  CAST(action_time AS DATE) = current_date - 1 AS is_day_before
 FROM a
 """

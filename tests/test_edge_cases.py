@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from sessionlens.functions.json_fields import json_int_field
 from sessionlens.functions.parsing import parse_action_time, parse_id_list
 from sessionlens.functions.ratios import half_up_ratio
-from sessionlens.functions.records import record_field, replace_field
+from sessionlens.functions.records import record_field
 from sessionlens.operators import graph
 from sessionlens.operators.cohort import apply_tests, cohort_tests, overlap_test
 from sessionlens.operators.ledger import booking_order
@@ -133,9 +133,6 @@ def test_records_parse_rules(spark):
     df = spark.createDataFrame(rows, "r string")
     got = df.select(*[record_field(F.col("r"), k).alias(k) for k in "abcd"]).collect()
     assert [tuple(r) for r in got] == [("1", None, None, "4"), (None, "5", None, None), (None, None, None, None)]
-    replaced = df.select(replace_field(F.col("r"), "a", "9").alias("r"), replace_field(F.col("r"), "z", "9")
-                         .alias("same")).collect()
-    assert replaced[0]["r"] == "a=9|b=|c=x=y|a=2|d=4" and replaced[0]["same"] == "a=1|b=|c=x=y|a=2|d=4"
 
 
 def test_json_status(spark):

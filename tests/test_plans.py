@@ -44,7 +44,7 @@ def test_top_categories_take_ordered(spark, sf001):
 
 
 def test_bounded_dimension_is_broadcast(spark, sf001):
-    assert "BroadcastNestedLoopJoin" in plan(staff.band_join(spark, sf001))
+    assert "BroadcastHashJoin" in plan(staff.band_join(spark, sf001))
 
 
 @pytest.mark.parametrize("job", [sessions.session_summary, ranking.category_order_counts, cohort.filter_keywords,
@@ -52,15 +52,3 @@ def test_bounded_dimension_is_broadcast(spark, sf001):
 def test_no_python_evaluation(spark, sf001, job):
     text = plan(job(spark, sf001))
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text and "PythonUDF" not in text
-
-
-def test_broadcast_hint_only_within_bound(spark):
-    from sessionlens.context import bounded_broadcast
-    small = spark.range(5)
-    large = spark.range(50)
-
-    def hinted(df):
-        return "strategy=broadcast" in df._jdf.queryExecution().analyzed().toString()
-
-    assert hinted(bounded_broadcast(small, 10))
-    assert not hinted(bounded_broadcast(large, 10))
