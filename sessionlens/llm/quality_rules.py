@@ -180,7 +180,10 @@ def keep_good(documents: DataFrame) -> DataFrame:
     """
     rows = documents.select(F.struct("*").alias("_row"), "text", "lang", "source")
     counts = saved(counted(documents.select("text", "lang", "source")).drop("text", "lang", "source"), "quality-counts")
-    return verdicts(counted(rows), judged_by(counts)).where("kept").select("_row.*")
+    # The inlined row keeps Spark from working the counts out anew inside the filter.
+    own = F.struct("_own", "base_failed", *COUNTS, "n_capitals", "n_lines")
+    again = counted(rows).select("_row", F.inline_outer(F.array(own)))
+    return verdicts(again, judged_by(counts)).where("kept").select("_row.*")
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-ROWS_PER_BLOCK = 50_000
+ROWS_PER_BLOCK = 20_000
 
 
 def running_total(rows: DataFrame, group: str, order: Column, value: Column, name: str, block_rows: int = ROWS_PER_BLOCK) -> DataFrame:
