@@ -20,8 +20,8 @@ BANDS, BAND_SAMPLES = 12, 4
 # Shingles in less than this share of the documents all count as rare.
 COMMON = 0.01
 BINS = 1 << 18
-# So many texts left over in a bucket are compared with each other.
-FEW = 32
+# Up to so many texts left over in a bucket are compared with each other, in cells of two parts.
+CROWD, PART = 4096, 256
 
 _SAMPLES = BANDS * BAND_SAMPLES
 _SEEDS = text_arrays.mix(np.arange(1, _SAMPLES + 1, dtype=np.uint64)) | np.uint64(1)
@@ -188,50 +188,89 @@ def distances(pairs: DataFrame, texts: DataFrame, common: tuple[np.ndarray, np.n
     return both.select("member", "leader", "one", "other").mapInArrow(compare, f"member {kind}, leader {kind}, distance double")
 
 
+def links_between(members: DataFrame, texts: DataFrame, common: tuple[np.ndarray, np.ndarray]) -> DataFrame:
+    """Links (a, b) that join the components of similar texts in the same bucket.
+
+    ``members`` has bucket, id, component and n, the rows of the bucket. A
+    bucket is cut into parts of about PART texts, and each two parts meet in a
+    cell, so no task holds more than two parts. Only texts outside the cell's
+    largest component are compared with the others, and each gives one link for
+    every component it is close to, not one for every text.
+    """
+    def compare(cell: pa.Table) -> pa.Table:
+        ids = cell["id"].combine_chunks()
+        kinds, kind, sizes = np.unique(cell["component"].to_numpy(), return_inverse=True, return_counts=True)
+        one, other = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        if len(kinds) > 1:
+            weighed = [weigh(shingles, common) for shingles in _texts(cell["text"])]
+            total = np.array([weights.sum() for _, weights in weighed])
+            owner = np.repeat(np.arange(len(ids)), [len(weights) for _, weights in weighed])
+            _, feature, holders = np.unique(np.concatenate([f for f, _ in weighed]), return_inverse=True, return_counts=True)
+            several = holders[feature] > 1
+            feature, owner, weights = feature[several], owner[several], np.concatenate([w for _, w in weighed])[several]
+            starts = np.searchsorted(owner, np.arange(len(ids) + 1))
+            own = np.zeros(len(holders))
+            for i in np.flatnonzero(kind != sizes.argmax()):
+                mine = slice(starts[i], starts[i + 1])
+                own[feature[mine]] = weights[mine]
+                shared = np.bincount(owner, np.minimum(own[feature], weights), len(ids))
+                own[feature[mine]] = 0
+                close = np.flatnonzero((shared >= (SIMILARITY - 1e-9) * (total[i] + total - shared)) & (kind != kind[i]))
+                found = close[np.unique(kind[close], return_index=True)[1]]
+                one.append(np.full(len(found), i))
+                other.append(found)
+        return pa.table({"a": ids.take(pa.array(np.concatenate(one))), "b": ids.take(pa.array(np.concatenate(other)))})
+
+    parts = F.ceil(F.col("n") / PART)
+    cells = (members.withColumn("part", F.pmod(F.xxhash64("id"), parts)).withColumn("with", F.explode(F.sequence(F.lit(0), parts - 1)))
+             .select("bucket", F.least("part", "with").alias("low"), F.greatest("part", "with").alias("high"), "id", "component"))
+    kind = members.schema["id"].dataType.simpleString()
+    return (cells.join(texts.select(F.col("doc_id").alias("id"), "text"), "id").groupBy("bucket", "low", "high")
+            .applyInArrow(compare, f"a {kind}, b {kind}"))
+
+
 def near_components(bands: DataFrame, texts: DataFrame, common: tuple[np.ndarray, np.ndarray]) -> DataFrame:
     """``id`` and ``component`` of every text that is similar to another one which shares a band with it.
 
     ``bands`` has one row for each different text (id, bands). The members of a
-    band's bucket are compared with the bucket's least id only, and linked if
-    close to it. A bucket is looked at again without its leader if members of
+    band's bucket are first compared with the bucket's least id only, and linked
+    if close to it. A bucket is looked at again without its leader if members of
     different components are left that may be close to one another: those that
     were not close to the leader, and by the triangle inequality the close ones
-    in reach of them. If few are left, they are compared with each other;
-    otherwise a second shared band parts them further, and so on.
+    in reach of them. Up to CROWD of them are compared with each other; a larger
+    crowd is first parted by a second shared band, and so on.
     """
     reach = 1 - SIMILARITY
     all_bands = saved(bands.select("id", F.posexplode("bands").alias("band", "value")), "bands")
     all_bands = all_bands.select("id", F.xxhash64("band", "value").alias("value"), F.expr("shiftleft(1, band)").alias("band"))
     # A bucket is named by the xor of its bands' values, so the order in which they were added doesn't matter.
     buckets = all_bands.select("id", F.col("value").alias("bucket"), F.col("band").alias("used"))
-    few = links = labels = None
+    links = None
     while True:
         leaders = saved(buckets.groupBy("bucket").agg(F.min("id").alias("leader"), F.max("id").alias("last")).where("leader <> last").drop("last"), "leaders")
         claims = saved(buckets.join(leaders, "bucket").where("id <> leader").select("bucket", "used", F.col("id").alias("member"), "leader"), "claims")
-        pairs = claims.select("member", "leader")
-        pairs = (pairs if few is None else pairs.union(few)).distinct()
+        pairs = claims.select("member", "leader").distinct()
         if links is None:
             # Only texts that share a bucket are ever compared; the others aren't moved again.
             alike = saved(pairs.select(F.col("member").alias("doc_id")).union(pairs.select("leader")).distinct(), "candidates")
             texts = saved(texts.join(alike, "doc_id"), "candidate-texts")
         measured = saved(distances(pairs, texts, common), "distances")
         close = measured.where(F.col("distance") <= reach + 1e-9).select(F.col("member").alias("a"), F.col("leader").alias("b"))
-        if links is None or not close.isEmpty():
-            links = close if links is None else links.union(close)
-            labels = components(links)
+        links = close if links is None else links.union(close)
+        labels = components(links)
         apart = claims.join(measured, ["member", "leader"])
         nearest = apart.where(F.col("distance") > reach + 1e-9).groupBy("bucket").agg(F.min("distance").alias("nearest"))
         left = (apart.join(nearest, "bucket").where(F.col("distance") >= F.col("nearest") - reach).select("bucket", "used", F.col("member").alias("id"))
                 .join(labels, "id", "left").select("bucket", "used", "id", F.coalesce("component", "id").alias("component")))
         left = saved(left, "left")
         mixed = left.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n")).where("low <> high").select("bucket", "n")
-        left = saved(left.join(mixed, "bucket").drop("component"), "left-mixed")
-        if left.isEmpty():
-            return labels
-        small = left.where(F.col("n") <= FEW)
-        few = saved(small.select("bucket", F.col("id").alias("member")).join(small.select("bucket", F.col("id").alias("leader")), "bucket")
-                    .where("member > leader").select("member", "leader").distinct(), "few")
-        buckets = (left.where(F.col("n") > FEW).join(all_bands, "id").where(F.col("used").bitwiseAND(F.col("band")) == 0)
+        left = saved(left.join(mixed, "bucket"), "left-mixed")
+        found = saved(links_between(left.where(F.col("n") <= CROWD), texts, common), "links-between")
+        links = links.union(found)
+        crowds = left.where(F.col("n") > CROWD)
+        if crowds.isEmpty():
+            return labels if found.isEmpty() else components(labels.select(F.col("id").alias("a"), F.col("component").alias("b")).union(found))
+        buckets = (crowds.join(all_bands, "id").where(F.col("used").bitwiseAND(F.col("band")) == 0)
                    .select("id", F.col("bucket").bitwiseXOR(F.col("value")).alias("bucket"), F.col("used").bitwiseOR(F.col("band")).alias("used")).distinct())
 
 
