@@ -142,7 +142,7 @@ def filter_clicked_categories(spark: SparkSession, folder: str,
 
 # DuckDB statements for cross-checking the cohort jobs.
 def _list_test_sql(values_sql: str, test_sql: str) -> str:
-    return f"({values_sql} IS NULL OR len({values_sql}) = 0 OR {test_sql})"
+    return f"({values_sql} IS NULL OR {test_sql})"
 
 
 def task_actions_sql(task_id: int) -> str:

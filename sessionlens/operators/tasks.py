@@ -5,7 +5,7 @@ from __future__ import annotations
 import dataclasses
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from sessionlens.functions.json_fields import json_object
@@ -84,6 +84,17 @@ def _tuple(values):
     return None if values is None else tuple(values)
 
 
+def _typed(row: Row) -> TaskParams:
+    return TaskParams(
+        task_id=row["task_id"],
+        start_date=row["start_date"], end_date=row["end_date"],
+        start_age=row["start_age"], end_age=row["end_age"],
+        professionals=_tuple(row["professionals"]), cities=_tuple(row["cities"]),
+        sex=row["sex"], keywords=_tuple(row["keywords"]),
+        category_ids=_tuple(row["category_ids"]),
+    )
+
+
 def task_params(tasks: DataFrame, task_id: int) -> TaskParams:
     """Fetch and validate one task; the filter on ``task_id`` reaches the scan."""
     rows = parse_params(tasks.where(F.col("task_id") == F.lit(task_id))).limit(2).collect()
@@ -92,14 +103,13 @@ def task_params(tasks: DataFrame, task_id: int) -> TaskParams:
     row = rows[0]
     if not row["valid"]:
         raise TaskError(f"task {task_id} has a parameter text that is not a JSON object")
-    return TaskParams(
-        task_id=task_id,
-        start_date=row["start_date"], end_date=row["end_date"],
-        start_age=row["start_age"], end_age=row["end_age"],
-        professionals=_tuple(row["professionals"]), cities=_tuple(row["cities"]),
-        sex=row["sex"], keywords=_tuple(row["keywords"]),
-        category_ids=_tuple(row["category_ids"]),
-    )
+    return _typed(row)
+
+
+def all_task_params(spark: SparkSession, folder: str) -> list[TaskParams]:
+    """Every valid task; people set tasks up by hand, so there are few."""
+    tasks = parse_task_params(spark, folder).where("valid and task_id is not null")
+    return [_typed(row) for row in tasks.dropDuplicates(["task_id"]).collect()]
 
 
 def load_task_params(spark: SparkSession, folder: str, task_id: int) -> TaskParams:

@@ -2,7 +2,8 @@
 
 import pytest
 
-from sessionlens.operators import cohort, graph, ledger, lookup, products, ranking, records, sampling, sessions, staff, tasks
+from sessionlens.operators import (cohort, funnel, graph, ledger, lookup, page_flow, products, ranking,
+                                  records, sampling, sessions, staff, tasks)
 from sessionlens.plans import session_task
 from sessionlens.sources import actions, catalog, cells, delimited
 from tests.compare import assert_same_rows
@@ -25,6 +26,8 @@ CHECKS = [
     ("filter_sex", cohort.filter_sex, cohort.FILTER_SEX_SQL),
     ("filter_keywords", cohort.filter_keywords, cohort.FILTER_KEYWORDS_SQL),
     ("filter_clicked_categories", cohort.filter_clicked_categories, cohort.FILTER_CLICKED_CATEGORIES_SQL),
+    ("cohort_funnel", funnel.cohort_funnel, funnel.COHORT_FUNNEL_SQL),
+    ("page_flow", page_flow.page_flow, page_flow.PAGE_FLOW_SQL),
     ("category_counts", ranking.category_counts, ranking.CATEGORY_COUNTS_SQL),
     ("top_categories", ranking.top_categories, ranking.TOP_CATEGORIES_SQL),
     ("top_category_session_clicks", ranking.top_category_session_clicks, ranking.TOP_CATEGORY_SESSION_CLICKS_SQL),
