@@ -22,6 +22,8 @@ COMMON = 0.01
 BINS = 1 << 18
 # Up to so many texts left over in a bucket are compared with each other, in cells of two parts.
 CROWD, PART = 4096, 256
+# The rows of a large bucket are dealt to so many tasks in a join.
+SPLIT = 16
 
 _SAMPLES = BANDS * BAND_SAMPLES
 _SEEDS = text_arrays.mix(np.arange(1, _SAMPLES + 1, dtype=np.uint64)) | np.uint64(1)
@@ -229,6 +231,12 @@ def links_between(members: DataFrame, texts: DataFrame, common: tuple[np.ndarray
             .applyInArrow(compare, f"a {kind}, b {kind}"))
 
 
+def join_bucket(rows: DataFrame, facts: DataFrame, key: str) -> DataFrame:
+    """Add to ``rows`` what ``facts`` says of their bucket; ``key`` tells a bucket's rows apart."""
+    facts = facts.withColumn("split", F.explode(F.sequence(F.lit(0), F.lit(SPLIT - 1))))
+    return rows.withColumn("split", F.pmod(F.xxhash64(key), F.lit(SPLIT)).cast("int")).join(facts, ["bucket", "split"]).drop("split")
+
+
 def near_components(bands: DataFrame, texts: DataFrame, common: tuple[np.ndarray, np.ndarray]) -> DataFrame:
     """``id`` and ``component`` of every text that is similar to another one which shares a band with it.
 
@@ -260,11 +268,11 @@ def near_components(bands: DataFrame, texts: DataFrame, common: tuple[np.ndarray
         labels = components(links)
         apart = claims.join(measured, ["member", "leader"])
         nearest = apart.where(F.col("distance") > reach + 1e-9).groupBy("bucket").agg(F.min("distance").alias("nearest"))
-        left = (apart.join(nearest, "bucket").where(F.col("distance") >= F.col("nearest") - reach).select("bucket", "used", F.col("member").alias("id"))
+        left = (join_bucket(apart, nearest, "member").where(F.col("distance") >= F.col("nearest") - reach).select("bucket", "used", F.col("member").alias("id"))
                 .join(labels, "id", "left").select("bucket", "used", "id", F.coalesce("component", "id").alias("component")))
         left = saved(left, "left")
         mixed = left.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n")).where("low <> high").select("bucket", "n")
-        left = saved(left.join(mixed, "bucket"), "left-mixed")
+        left = saved(join_bucket(left, mixed, "id"), "left-mixed")
         found = saved(links_between(left.where(F.col("n") <= CROWD), texts, common), "links-between")
         links = links.union(found)
         crowds = left.where(F.col("n") > CROWD)
