@@ -176,14 +176,12 @@ def judge(documents: DataFrame) -> DataFrame:
 def keep_good(documents: DataFrame) -> DataFrame:
     """The documents that judge() keeps, with all their columns.
 
-    The texts are counted twice instead of being shuffled to meet their verdicts.
+    They are written once beside their counts, so no text is counted twice or
+    shuffled to meet its verdict.
     """
     rows = documents.select(F.struct("*").alias("_row"), "text", "lang", "source")
-    counts = saved(counted(documents.select("text", "lang", "source")).drop("text", "lang", "source"), "quality-counts")
-    # The inlined row keeps Spark from working the counts out anew inside the filter.
-    own = F.struct("_own", "base_failed", *COUNTS, "n_capitals", "n_lines")
-    again = counted(rows).select("_row", F.inline_outer(F.array(own)))
-    return verdicts(again, judged_by(counts)).where("kept").select("_row.*")
+    counts = saved(counted(rows).drop("text", "lang", "source"), "quality-counts")
+    return verdicts(counts, judged_by(counts)).where("kept").select("_row.*")
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
