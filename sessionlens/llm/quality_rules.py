@@ -27,6 +27,8 @@ CORE = 0.75
 STEPS = 4
 # Smaller groups are judged together with all others of that size.
 LEAST_GROUP = 50
+# The rows of a large group are dealt to so many tasks where they meet its estimate.
+SPLIT = 16
 # Squared distance beyond which a document is rejected. The 0.75 quantile of
 # chi-squared with five degrees of freedom, to which distances are scaled, is 6.63.
 CUTOFF = 60.0
@@ -106,8 +108,12 @@ def covariance_estimates(rows: DataFrame, names: list[str]) -> DataFrame:
     the group that lies nearest and takes the mean and covariance of that, which
     never enlarges the determinant. Only group totals are shuffled. The last
     column, ``scale``, brings the distance that bounds the core to its
-    quantile under a normal distribution.
+    quantile under a normal distribution. ``_split`` in ``rows`` deals a group's
+    rows to SPLIT tasks, so that a very large group never meets in one.
     """
+    def dealt(facts: DataFrame) -> DataFrame:
+        return facts.withColumn("_split", F.explode(F.sequence(F.lit(0), F.lit(SPLIT - 1))))
+
     size = len(names)
     quartiles = [F.percentile(F.round(n, 3), F.array(*map(F.lit, (0.25, 0.5, 0.75)))).alias(f"q_{i}") for i, n in enumerate(names)]
     start = rows.groupBy("_group").agg(*quartiles)
@@ -118,11 +124,11 @@ def covariance_estimates(rows: DataFrame, names: list[str]) -> DataFrame:
             start = start.withColumn(f"w_{i}_{k}", 1 / spread if i == k else F.lit(0.0))
     estimate = saved(start.drop(*[f"q_{i}" for i in range(size)]), "quality-start")
     for step in range(STEPS + 1):
-        near = rows.join(estimate, "_group").withColumn("_level", F.round(F.log(squared_distance(names) + 1e-6), 2))
+        near = rows.join(dealt(estimate), ["_group", "_split"]).withColumn("_level", F.round(F.log(squared_distance(names) + 1e-6), 2))
         bounds = saved(near.groupBy("_group").agg(F.percentile("_level", CORE).alias("_bound")), "quality-bounds")
         if step == STEPS:
             return saved(estimate.join(bounds, "_group").withColumn("scale", CORE_QUANTILE / F.exp("_bound")).drop("_bound"), "quality-estimates")
-        core = near.join(bounds, "_group").where("_level <= _bound")
+        core = near.join(dealt(bounds), ["_group", "_split"]).where("_level <= _bound")
         sums = core.groupBy("_group").agg(
             *[F.avg(n).alias(f"m_{i}") for i, n in enumerate(names)],
             *[F.covar_pop(names[i], names[k]).alias(f"v_{i}_{k}") for i in range(size) for k in range(i + 1)])
@@ -138,7 +144,8 @@ def judged_by(counts: DataFrame) -> DataFrame:
     """
     passing = counts.where("not base_failed")
     groups = saved(passing.groupBy("_own").agg(F.when(F.count("*") >= LEAST_GROUP, F.col("_own")).otherwise("few").alias("_group")), "quality-groups")
-    rows = passing.join(groups, "_own").select("_group", *[F.expr(e).alias(n) for n, e in STATISTICS.items()])
+    rows = passing.join(groups, "_own").select(
+        "_group", F.pmod(F.monotonically_increasing_id(), F.lit(SPLIT)).cast("int").alias("_split"), *[F.expr(e).alias(n) for n, e in STATISTICS.items()])
     estimates = covariance_estimates(saved(rows, "quality-statistics"), list(STATISTICS))
     return saved(groups.join(estimates, "_group").drop("_group"), "quality-judges")
 
