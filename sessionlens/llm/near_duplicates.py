@@ -298,7 +298,10 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     bands = sketched.join(copies, (sketched["digest"] == copies["digest"]) & (F.col("doc_id") == F.col("id"))).select("id", "bands").dropDuplicates(["id"])
     labels = near_components(bands, texts, common)
     named = saved(copies.join(labels, "id", "left").select("digest", F.coalesce("component", "id").alias("class_id")), "classes")
-    return sketched.select("doc_id", "digest").join(named, "digest").select("doc_id", "digest", "class_id")
+    # A text with very many copies is dealt to SPLIT tasks: its class goes to each part first.
+    dealt = sketched.select("doc_id", "digest", F.pmod(F.xxhash64("doc_id"), F.lit(SPLIT)).alias("split"))
+    parts = saved(dealt.select("digest", "split").distinct().join(named, "digest"), "class-parts")
+    return dealt.join(parts, ["digest", "split"]).select("doc_id", "digest", "class_id")
 
 
 def drop_near_duplicates(documents: DataFrame) -> DataFrame:
