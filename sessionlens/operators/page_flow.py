@@ -8,17 +8,24 @@ from pyspark.sql import functions as F
 from sessionlens.sources.actions import NORMALIZED_ACTIONS_SQL, load_actions
 
 
+def next_pages(actions: DataFrame, *visit: str) -> DataFrame:
+    """Each timed action's page and the page after it in the same ``visit``.
+
+    ``next`` is a struct, which tells a visit's last action (NULL) from a step
+    to an unknown page.
+    """
+    in_order = Window.partitionBy(*visit).orderBy("action_time", "page_id")
+    return (actions.where(F.col("action_time").isNotNull())
+            .select(*visit, F.col("page_id").alias("from_page_id"), F.lead(F.struct("page_id")).over(in_order).alias("next")))
+
+
 def transitions(actions: DataFrame) -> DataFrame:
     """Count the steps from each page to the next, over normalized actions.
 
     Only the window shuffles action rows. Its partitioning by session serves the
     first count too, after which at most one row per page pair and session moves.
     """
-    in_order = Window.partitionBy("session_id").orderBy("action_time", "page_id")
-    # The struct tells a session's last action from a step to an unknown page.
-    steps = (actions.where(F.col("action_time").isNotNull())
-             .select("session_id", F.col("page_id").alias("from_page_id"), F.lead(F.struct("page_id")).over(in_order).alias("next"))
-             .where(F.col("next").isNotNull())
+    steps = (next_pages(actions, "session_id").where(F.col("next").isNotNull())
              .groupBy("session_id", "from_page_id", F.col("next.page_id").alias("to_page_id")).agg(F.count(F.lit(1)).alias("steps")))
     flow = steps.groupBy("from_page_id", "to_page_id").agg(F.sum("steps").alias("transition_count"),
                                                          F.count("session_id").alias("session_count"))

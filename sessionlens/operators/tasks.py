@@ -40,7 +40,7 @@ class TaskParams:
     category_ids: tuple[int, ...] | None = None
 
 
-def _first(params: Column, key: str) -> Column:
+def first_value(params: Column, key: str) -> Column:
     """Element 0 of the array stored under ``key``; later elements are ignored."""
     raw = F.try_element_at(params, F.lit(key))
     return F.try_element_at(F.from_json(raw, "array<string>"), F.lit(1))
@@ -55,7 +55,7 @@ def parse_params(tasks: DataFrame) -> DataFrame:
     """
     params = json_object(F.col("task_param"), "map<string,string>")
     valid = params.isNotNull()
-    first = {key: _first(params, key) for key in PARAM_KEYS}
+    first = {key: first_value(params, key) for key in PARAM_KEYS}
 
     def when_valid(c: Column) -> Column:
         return F.when(valid, c)
@@ -117,7 +117,7 @@ def load_task_params(spark: SparkSession, folder: str, task_id: int) -> TaskPara
 
 
 # DuckDB statement computing parse_task_params over the ``analysis_tasks`` view.
-def _first_sql(key: str) -> str:
+def first_sql(key: str) -> str:
     return f"json_extract_string(CASE WHEN valid THEN task_param END, '$.{key}[0]')"
 
 
@@ -125,13 +125,13 @@ def _text_list_sql(expr: str) -> str:
     return f"CASE WHEN nullif({expr}, '') IS NOT NULL THEN list_filter(string_split({expr}, ','), lambda p: p <> '') END"
 
 
-def _int_list_sql(expr: str) -> str:
+def int_list_sql(expr: str) -> str:
     return (f"CASE WHEN nullif({expr}, '') IS NOT NULL THEN list_filter(list_transform(list_filter("
             f"list_transform(string_split({expr}, ','), lambda p: trim(p)), lambda p: regexp_full_match(p, '[+-]?[0-9]+')),"
             f" lambda p: try_cast(p AS BIGINT)), lambda v: v IS NOT NULL) END")
 
 
-def _date_sql(expr: str) -> str:
+def date_sql(expr: str) -> str:
     return (f"CASE WHEN regexp_full_match({expr}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
             f"THEN CAST(try_strptime({expr}, '%Y-%m-%d') AS DATE) END")
 
@@ -142,14 +142,14 @@ WITH t AS (
     coalesce(json_type(CASE WHEN json_valid(task_param) THEN task_param END) = 'OBJECT', false) AS valid
   FROM analysis_tasks)
 SELECT task_id, valid,
-  {_date_sql(_first_sql('startDate'))} AS start_date,
-  {_date_sql(_first_sql('endDate'))} AS end_date,
-  try_cast({_first_sql('startAge')} AS INTEGER) AS start_age,
-  try_cast({_first_sql('endAge')} AS INTEGER) AS end_age,
-  {_text_list_sql(_first_sql('professionals'))} AS professionals,
-  {_text_list_sql(_first_sql('cities'))} AS cities,
-  nullif({_first_sql('sex')}, '') AS sex,
-  {_text_list_sql(_first_sql('keywords'))} AS keywords,
-  {_int_list_sql(_first_sql('categoryIds'))} AS category_ids
+  {date_sql(first_sql('startDate'))} AS start_date,
+  {date_sql(first_sql('endDate'))} AS end_date,
+  try_cast({first_sql('startAge')} AS INTEGER) AS start_age,
+  try_cast({first_sql('endAge')} AS INTEGER) AS end_age,
+  {_text_list_sql(first_sql('professionals'))} AS professionals,
+  {_text_list_sql(first_sql('cities'))} AS cities,
+  nullif({first_sql('sex')}, '') AS sex,
+  {_text_list_sql(first_sql('keywords'))} AS keywords,
+  {int_list_sql(first_sql('categoryIds'))} AS category_ids
 FROM t
 """

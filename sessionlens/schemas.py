@@ -114,6 +114,7 @@ TABLE_SCHEMAS = {
     "user_profiles": USER_PROFILES,
     "product_catalog": PRODUCT_CATALOG,
     "analysis_tasks": ANALYSIS_TASKS,
+    "report_tasks": ANALYSIS_TASKS,
     "guarantee_edges": GUARANTEE_EDGES,
     "account_ledger": ACCOUNT_LEDGER,
     "account_wide": ACCOUNT_WIDE,

@@ -111,15 +111,17 @@ def _id_list_sql(column: str) -> str:
             f" lambda p: try_cast(p AS BIGINT)), lambda v: v IS NOT NULL) END")
 
 
-def _day_sql(column: str) -> str:
+def day_sql(column: str) -> str:
     return (f"CASE WHEN regexp_full_match({column}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
             f"THEN CAST(try_strptime({column}, '%Y-%m-%d') AS DATE) END")
 
 
+ACTION_TIME_SQL = """CASE WHEN regexp_full_match(action_time, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{1,2}:[0-9]{2}:[0-9]{2}')
+       THEN try_strptime(action_time, '%Y-%m-%d %H:%M:%S') END"""
+
 NORMALIZED_ACTIONS_SQL = f"""
-SELECT {_day_sql('date')} AS date, user_id, session_id, page_id,
-  CASE WHEN regexp_full_match(action_time, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{1,2}}:[0-9]{{2}}:[0-9]{{2}}')
-       THEN try_strptime(action_time, '%Y-%m-%d %H:%M:%S') END AS action_time,
+SELECT {day_sql('date')} AS date, user_id, session_id, page_id,
+  {ACTION_TIME_SQL} AS action_time,
   nullif(search_keyword, '') AS search_keyword, click_category_id, click_product_id,
   {_id_list_sql('order_category_ids')} AS order_category_ids,
   {_id_list_sql('order_product_ids')} AS order_product_ids,
@@ -131,11 +133,11 @@ FROM visit_actions
 
 def scan_actions_by_date_sql(start_date: str | None = "2026-03-10", end_date: str | None = "2026-03-16") -> str:
     """DuckDB statement for scan_actions_by_date with the given bounds."""
-    bounds = [f"{_day_sql('date')} IS NOT NULL"]
+    bounds = [f"{day_sql('date')} IS NOT NULL"]
     if start_date is not None:
-        bounds.append(f"{_day_sql('date')} >= DATE '{start_date}'")
+        bounds.append(f"{day_sql('date')} >= DATE '{start_date}'")
     if end_date is not None:
-        bounds.append(f"{_day_sql('date')} <= DATE '{end_date}'")
+        bounds.append(f"{day_sql('date')} <= DATE '{end_date}'")
     return f"SELECT * FROM visit_actions WHERE {' AND '.join(bounds)}"
 
 

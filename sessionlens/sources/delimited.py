@@ -8,12 +8,12 @@ in JVM expressions.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sessionlens.context import fresh_dir
+from sessionlens.functions.parsing import parse_action_time
 from sessionlens.schemas import NORMALIZED_ACTIONS, USER_PROFILES, VISIT_ACTIONS
 from sessionlens.sources.actions import ACTION_COLUMNS, normalized_columns
 from sessionlens.tables import read_table
@@ -59,19 +59,13 @@ def ingest_delimited_actions(spark: SparkSession, text_path: str, table_path: st
 
     Rows whose action time does not parse go to a quarantine table with their
     raw text, so they can be fixed and replayed; the rest are normalized and
-    written partitioned by day. Raw and typed values come from one
-    projection that is persisted (spilling to disk) for the two writes, so
-    the text is parsed once. Returns the action table read back.
+    written partitioned by day. Rows are brought together by day first, large
+    days in several parts, so the number of files follows the data. A second
+    read of the text, which parses only the times, finds the quarantined rows.
+    Returns the action table read back.
     """
     raw = read_delimited(spark, text_path, VISIT_ACTIONS)
-    rows = raw.select(*[F.col(c).alias(f"raw_{c}") for c in ACTION_COLUMNS], *normalized_columns())
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        good = rows.where(F.col("action_time").isNotNull()).select(*ACTION_COLUMNS)
-        good.write.mode("errorifexists").partitionBy("date").parquet(table_path)
-        bad = rows.where(F.col("action_time").isNull()) \
-            .select(*[F.col(f"raw_{c}").alias(c) for c in ACTION_COLUMNS])
-        bad.write.mode("errorifexists").parquet(quarantine_path)
-    finally:
-        rows.unpersist()
+    good = raw.select(*normalized_columns()).where(F.col("action_time").isNotNull())
+    good.hint("rebalance", "date").write.mode("errorifexists").partitionBy("date").parquet(table_path)
+    raw.where(parse_action_time("action_time").isNull()).write.mode("errorifexists").parquet(quarantine_path)
     return spark.read.schema(NORMALIZED_ACTIONS).parquet(table_path).select(*ACTION_COLUMNS)

@@ -5,7 +5,7 @@ import pytest
 
 from sessionlens.context import build_session
 
-TABLES = ["visit_actions", "user_profiles", "product_catalog", "analysis_tasks", "guarantee_edges",
+TABLES = ["visit_actions", "user_profiles", "product_catalog", "analysis_tasks", "report_tasks", "guarantee_edges",
           "account_ledger", "account_wide", "staff", "departments", "salary_grades"]
 
 

@@ -2,8 +2,8 @@
 
 import pytest
 
-from sessionlens.operators import (cohort, funnel, graph, ledger, lookup, page_flow, products, ranking,
-                                  records, sampling, sessions, staff, tasks)
+from sessionlens.operators import (cohort, funnel, graph, ledger, log_audit, lookup, page_flow, products, ranking,
+                                  records, report_tasks, sampling, sessions, staff, statements, tasks)
 from sessionlens.plans import session_task
 from sessionlens.sources import actions, catalog, cells, delimited
 from tests.compare import assert_same_rows
@@ -28,6 +28,10 @@ CHECKS = [
     ("filter_clicked_categories", cohort.filter_clicked_categories, cohort.FILTER_CLICKED_CATEGORIES_SQL),
     ("cohort_funnel", funnel.cohort_funnel, funnel.COHORT_FUNNEL_SQL),
     ("page_flow", page_flow.page_flow, page_flow.PAGE_FLOW_SQL),
+    ("run_page_tasks", report_tasks.run_page_tasks, report_tasks.RUN_PAGE_TASKS_SQL),
+    ("run_product_tasks", report_tasks.run_product_tasks, report_tasks.RUN_PRODUCT_TASKS_SQL),
+    ("action_log_audit", log_audit.action_log_audit, log_audit.ACTION_LOG_AUDIT_SQL),
+    ("account_statements", statements.account_statements, statements.ACCOUNT_STATEMENTS_SQL),
     ("category_counts", ranking.category_counts, ranking.CATEGORY_COUNTS_SQL),
     ("top_categories", ranking.top_categories, ranking.TOP_CATEGORIES_SQL),
     ("top_category_session_clicks", ranking.top_category_session_clicks, ranking.TOP_CATEGORY_SESSION_CLICKS_SQL),
