@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from sessionlens.operators.cohort import all_of, cohort_tests
 from sessionlens.operators.sessions import USER_ATTRIBUTES
-from sessionlens.operators.tasks import TASK_PARAMS_SQL, TaskParams, all_task_params
-from sessionlens.sources.actions import NORMALIZED_ACTIONS_SQL, date_range_predicate, load_actions
+from sessionlens.operators.tasks import TASK_PARAMS_SQL, TaskParams, all_task_params, tasks_of_day
+from sessionlens.sources.actions import NORMALIZED_ACTIONS_SQL, load_actions
 from sessionlens.tables import read_table
 
 # The columns that tell each kind of action.
@@ -23,13 +23,7 @@ KINDS = {
 }
 
 
-def _tasks_of_day(tasks: list[TaskParams]) -> Column:
-    """Ids of the tasks whose date range holds the row's day."""
-    ids = [F.when(date_range_predicate(F.col("date"), t.start_date, t.end_date), F.lit(t.task_id).cast("long")) for t in tasks]
-    return F.array_compact(F.array(*ids))
-
-
-def _passes(task: TaskParams) -> Column:
+def passes(task: TaskParams) -> Column:
     tests = all_of(cohort_tests(task))
     own = F.col("task_id") == F.lit(task.task_id)
     return own if tests is None else own & tests
@@ -46,10 +40,10 @@ def task_sessions(actions: DataFrame, users: DataFrame, tasks: list[TaskParams])
     days = actions.groupBy("session_id", "date").agg(
         F.min("user_id").alias("user_id"), F.collect_set("search_keyword").alias("search_keywords"),
         F.collect_set("click_category_id").alias("click_category_ids"), *kinds)
-    sessions = days.withColumn("task_id", F.explode(_tasks_of_day(tasks))).groupBy("session_id", "task_id").agg(
+    sessions = days.withColumn("task_id", F.explode(tasks_of_day(tasks))).groupBy("session_id", "task_id").agg(
         F.min("user_id").alias("user_id"), F.flatten(F.collect_list("search_keywords")).alias("search_keywords"),
         F.flatten(F.collect_list("click_category_ids")).alias("click_category_ids"), *[F.max(kind).alias(kind) for kind in KINDS])
-    return sessions.join(users.select("user_id", *USER_ATTRIBUTES), "user_id").where(reduce(or_, map(_passes, tasks)))
+    return sessions.join(users.select("user_id", *USER_ATTRIBUTES), "user_id").where(reduce(or_, map(passes, tasks)))
 
 
 def cohort_funnel(spark: SparkSession, folder: str) -> DataFrame:

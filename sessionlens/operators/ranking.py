@@ -45,9 +45,9 @@ def count_categories(actions: DataFrame) -> DataFrame:
     return category_events(actions).groupBy("category_id").agg(*_kind_counts_agg())
 
 
-def count_session_categories(actions: DataFrame) -> DataFrame:
-    """Click, order and payment counts per (session, category), combined map-side."""
-    return category_events(actions, ("session_id",)).groupBy("session_id", "category_id").agg(*_kind_counts_agg())
+def count_session_categories(actions: DataFrame, *by: str) -> DataFrame:
+    """Click, order and payment counts per (session, category) and ``by``, combined map-side."""
+    return category_events(actions, ("session_id", *by)).groupBy("session_id", *by, "category_id").agg(*_kind_counts_agg())
 
 
 def sum_categories(session_categories: DataFrame) -> DataFrame:

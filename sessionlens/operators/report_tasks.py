@@ -6,15 +6,15 @@ literals of one pass over the log, whatever the number of tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sessionlens.functions.json_fields import json_object
 from sessionlens.functions.parsing import parse_id_list
 from sessionlens.operators.page_flow import next_pages
 from sessionlens.operators.products import product_status
-from sessionlens.operators.tasks import date_sql, first_sql, first_value, int_list_sql, parse_params
-from sessionlens.sources.actions import NORMALIZED_ACTIONS_SQL, date_range_predicate, load_actions
+from sessionlens.operators.tasks import date_sql, first_sql, first_value, int_list_sql, parse_params, tasks_of_day
+from sessionlens.sources.actions import NORMALIZED_ACTIONS_SQL, load_actions
 from sessionlens.tables import read_table
 
 TOP_PRODUCTS = 10
@@ -28,12 +28,6 @@ def tasks_of_type(tasks: DataFrame, task_type: str) -> list[Row]:
             .join(chosen.select("task_id", flow.alias("page_flow")), "task_id").dropDuplicates(["task_id"]).collect())
 
 
-def _tasks_of_day(tasks: list[Row]) -> Column:
-    """Ids of the tasks whose date range holds the row's day."""
-    ids = [F.when(date_range_predicate(F.col("date"), t["start_date"], t["end_date"]), F.lit(t["task_id"])) for t in tasks]
-    return F.array_compact(F.array(*ids).cast("array<long>"))
-
-
 def page_conversion(actions: DataFrame, tasks: list[Row]) -> DataFrame:
     """How often visitors take each step of every task's page flow.
 
@@ -43,7 +37,7 @@ def page_conversion(actions: DataFrame, tasks: list[Row]) -> DataFrame:
     flows = [(t["task_id"], i + 1, *pair) for t in tasks for i, pair in enumerate(zip((t["page_flow"] or [])[:-1], (t["page_flow"] or [])[1:]))]
     steps = actions.sparkSession.createDataFrame(flows, "task_id long, step int, from_page_id long, to_page_id long")
     flowing = {task_id for task_id, *_ in flows}
-    seen = actions.select("session_id", "action_time", "page_id", F.explode(_tasks_of_day([t for t in tasks if t["task_id"] in flowing])).alias("task_id"))
+    seen = actions.select("session_id", "action_time", "page_id", F.explode(tasks_of_day([t for t in tasks if t["task_id"] in flowing])).alias("task_id"))
     moves = (next_pages(seen, "task_id", "session_id").groupBy("task_id", "from_page_id", F.col("next.page_id").alias("next_page_id"))
              .agg(F.count(F.lit(1)).alias("n")))
     counts = steps.join(moves, ["task_id", "from_page_id"], "left").groupBy(*steps.columns).agg(
@@ -67,7 +61,7 @@ def top_products(actions: DataFrame, users: DataFrame, products: DataFrame, task
     clicks = actions.where(F.col("click_product_id").isNotNull()).groupBy("date", "user_id", "click_product_id").agg(F.count(F.lit(1)).alias("n"))
     daily = (clicks.join(users.where("city <> ''").select("user_id", "city"), "user_id")
              .groupBy("date", "city", F.col("click_product_id").alias("product_id")).agg(F.sum("n").alias("n")))
-    counts = (daily.select(F.explode(_tasks_of_day(tasks)).alias("task_id"), "city", "product_id", "n")
+    counts = (daily.select(F.explode(tasks_of_day(tasks)).alias("task_id"), "city", "product_id", "n")
               .groupBy("task_id", "city", "product_id").agg(F.sum("n").alias("click_count")))
     best_first = Window.partitionBy("task_id", "city").orderBy(F.desc("click_count"), "product_id")
     ranked = counts.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= TOP_PRODUCTS)

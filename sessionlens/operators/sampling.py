@@ -27,28 +27,28 @@ def start_hour_keys(sessions: DataFrame) -> DataFrame:
             .withColumn("hour", F.hour("start_time")))
 
 
-def count_per_hour(sessions: DataFrame) -> DataFrame:
-    """Sessions per (date, hour) of their start time."""
-    return (start_hour_keys(sessions).groupBy("date", "hour")
+def count_per_hour(sessions: DataFrame, *by: str) -> DataFrame:
+    """Sessions per (date, hour) of their start time, and per ``by``."""
+    return (start_hour_keys(sessions).groupBy(*by, "date", "hour")
             .agg(F.count(F.lit(1)).alias("session_count")))
 
 
-def hour_quotas(per_hour: DataFrame, n: int = SAMPLE_SIZE) -> DataFrame:
+def hour_quotas(per_hour: DataFrame, n: int = SAMPLE_SIZE, *by: str) -> DataFrame:
     """How many sessions a sample of ``n`` takes from each (date, hour).
 
     ``per_day = n div days`` and ``quota = min(c, (c * per_day) div t)`` in
     integer arithmetic; leftovers are not redistributed. The input holds at
     most 24 rows per calendar day, so the whole-table window is bounded by
-    the calendar, not by the data volume.
+    the calendar, not by the data volume. Each ``by`` has a sample of its own.
     """
-    by_date = Window.partitionBy("date")
-    everything = Window.partitionBy()
+    by_date = Window.partitionBy(*by, "date")
+    everything = Window.partitionBy(*by)
     with_totals = per_hour.withColumn("day_count", F.sum("session_count").over(by_date))
     days = F.size(F.collect_set("date").over(everything))
     per_day = F.call_function("div", F.lit(n), days)
     quota = F.least(F.col("session_count"),
                     F.call_function("div", F.col("session_count") * per_day, F.col("day_count")))
-    return with_totals.select("date", "hour", "session_count", "day_count", quota.alias("quota"))
+    return with_totals.select(*by, "date", "hour", "session_count", "day_count", quota.alias("quota"))
 
 
 def draw_key(seed: str):
@@ -56,7 +56,7 @@ def draw_key(seed: str):
     return F.md5(F.concat(F.lit(f"{seed}:"), F.col("session_id")))
 
 
-def draw_sample(sessions: DataFrame, n: int = SAMPLE_SIZE, seed: str = DEFAULT_SEED) -> DataFrame:
+def draw_sample(sessions: DataFrame, n: int = SAMPLE_SIZE, seed: str = DEFAULT_SEED, *by: str) -> DataFrame:
     """Exactly each hour's quota of sessions, uniformly without replacement.
 
     Quotas are at most ``n`` per hour, and the ``rn <= n`` literal bound
@@ -65,10 +65,10 @@ def draw_sample(sessions: DataFrame, n: int = SAMPLE_SIZE, seed: str = DEFAULT_S
     partition. The quota table has at most 24 rows per day and is broadcast.
     """
     keyed = start_hour_keys(sessions)
-    quotas = F.broadcast(hour_quotas(count_per_hour(sessions), n).select("date", "hour", "quota"))
-    w = Window.partitionBy("date", "hour").orderBy(draw_key(seed), F.col("session_id"))
+    quotas = F.broadcast(hour_quotas(count_per_hour(sessions, *by), n, *by).select(*by, "date", "hour", "quota"))
+    w = Window.partitionBy(*by, "date", "hour").orderBy(draw_key(seed), F.col("session_id"))
     ranked = keyed.withColumn("rn", F.row_number().over(w)).where(F.col("rn") <= n)
-    return (ranked.join(quotas, ["date", "hour"], "inner")
+    return (ranked.join(quotas, [*by, "date", "hour"], "inner")
             .where(F.col("rn") <= F.col("quota"))
             .select(*sessions.columns))
 

@@ -76,18 +76,18 @@ def length_histogram(sessions: DataFrame, column: str, buckets) -> DataFrame:
         f"stack({len(buckets)}, {stack}) as (bucket, min_length, max_length, session_count)")
 
 
-def aggregate_ratios(sessions: DataFrame) -> DataFrame:
-    """One row: session count and each bucket's share, rounded half up to two places.
+def aggregate_ratios(sessions: DataFrame, *by: str) -> DataFrame:
+    """One row (for each ``by``): session count and each bucket's share, rounded half up to two places.
 
-    Zero-length sessions count in the divisor; with no sessions the row still
-    exists with count 0 and NULL ratios.
+    Zero-length sessions count in the divisor; with no sessions and no ``by`` the
+    row still exists with count 0 and NULL ratios.
     """
     n = F.count(F.lit(1))
     visit = [half_up_ratio(F.count_if(in_range(F.col("visit_length"), lo, hi)), n)
              .alias(f"visit_length_{name}_ratio") for name, lo, hi in VISIT_BUCKETS]
     step = [half_up_ratio(F.count_if(in_range(F.col("step_length"), lo, hi)), n)
             .alias(f"step_length_{name}_ratio") for name, lo, hi in STEP_BUCKETS]
-    return sessions.agg(n.alias("session_count"), *visit, *step)
+    return sessions.groupBy(*by).agg(n.alias("session_count"), *visit, *step)
 
 
 def session_summary(spark: SparkSession, folder: str, start_date=None, end_date=None) -> DataFrame:

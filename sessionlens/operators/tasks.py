@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import dataclasses
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from sessionlens.functions.json_fields import json_object
 from sessionlens.functions.parsing import parse_day, parse_id_list, split_list_param
+from sessionlens.sources.actions import date_range_predicate
 from sessionlens.tables import read_table
 
 # The nine filter keys of a task's JSON parameter text, in their documented order.
@@ -112,6 +114,12 @@ def all_task_params(spark: SparkSession, folder: str) -> list[TaskParams]:
     return [_typed(row) for row in tasks.dropDuplicates(["task_id"]).collect()]
 
 
+def tasks_of_day(tasks: Sequence[TaskParams | Row]) -> Column:
+    """Ids of the tasks whose date range holds the row's ``date``."""
+    ids = [F.when(date_range_predicate(F.col("date"), t.start_date, t.end_date), F.lit(t.task_id)) for t in tasks]
+    return F.array_compact(F.array(*ids).cast("array<long>"))
+
+
 def load_task_params(spark: SparkSession, folder: str, task_id: int) -> TaskParams:
     return task_params(read_table(spark, folder, "analysis_tasks"), task_id)
 

@@ -92,7 +92,7 @@ def store_task(spark: SparkSession, folder: str, task_id: int, store: str,
         results = task_results(detail, extract)
         for table, df in results.items():
             append_run(df, store, table, run_id)
-        publish_run(spark, store, task_id, run_id)
+        publish_run(spark, store, [task_id], run_id)
     finally:
         for df in (extract, detail.session_categories, detail.sessions):
             df.unpersist()

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,11 +31,11 @@ def append_run(df: DataFrame, store: str, table: str, run_id: str) -> None:
      .write.mode("append").partitionBy("task_id", "run_id").parquet(f"{store}/{table}"))
 
 
-def publish_run(spark: SparkSession, store: str, task_id: int, run_id: str) -> None:
-    """Make ``run_id`` the visible run of ``task_id``; other tasks keep theirs."""
-    row = spark.createDataFrame([(int(task_id), run_id, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
-                                "task_id long, run_id string, published_at timestamp_ntz")
-    (row.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+def publish_run(spark: SparkSession, store: str, task_ids: Sequence[int], run_id: str) -> None:
+    """Make ``run_id`` the visible run of these tasks; other tasks keep theirs."""
+    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    rows = spark.createDataFrame([(int(t), run_id, now) for t in task_ids], "task_id long, run_id string, published_at timestamp_ntz")
+    (rows.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("task_id").parquet(f"{store}/{RUNS_TABLE}"))
 
 

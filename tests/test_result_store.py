@@ -16,7 +16,7 @@ def _store(spark, store, task_id, values):
     run = new_run_id()
     df = spark.createDataFrame([(task_id, v) for v in values], SCHEMA)
     append_run(df, store, "results", run)
-    publish_run(spark, store, task_id, run)
+    publish_run(spark, store, [task_id], run)
 
 
 def _read(spark, store):
