@@ -20,7 +20,8 @@ BANDS, BAND_SAMPLES = 12, 4
 # Shingles in less than this share of the documents all count as rare.
 COMMON = 0.01
 BINS = 1 << 18
-# Up to so many texts left over in a bucket are compared with each other, in cells of two parts.
+# Up to so many texts left over in a bucket are all compared with each other, in cells of two parts;
+# of more texts, those that share one of their rarest shingles.
 CROWD, PART = 4096, 256
 # The rows of a large bucket are dealt to so many tasks in a join.
 SPLIT = 16
@@ -118,14 +119,8 @@ def _texts(column: pa.Array) -> Iterator[np.ndarray]:
             yield text_arrays.shingles(hashes[offsets[i]:offsets[i + 1]], SHINGLE)
 
 
-def common_shingles(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Shingles in at least COMMON of the documents, sorted, and their factor for weigh().
-
-    Two passes over all texts: the first counts documents by BINS hash bins,
-    the second counts exactly the shingles of bins full enough to hold a common
-    one. At most mean distinct shingles per document / COMMON can be common,
-    whatever the number of documents, so the result is small enough for every task.
-    """
+def shingle_bins(texts: DataFrame) -> DataFrame:
+    """How many texts (n) have a shingle in each of BINS hash bins; bin -1 counts the texts themselves."""
     def binned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, rows = np.zeros(BINS, dtype=np.int64), 0
         for batch in batches:
@@ -135,7 +130,18 @@ def common_shingles(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
         full = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(np.append(full, -1)), pa.array(np.append(counts[full], rows))], ["bin", "n"])
 
-    counted = saved(texts.mapInArrow(binned, "bin long, n long").groupBy("bin").agg(F.sum("n").alias("n")), "shingle-bins")
+    return saved(texts.mapInArrow(binned, "bin long, n long").groupBy("bin").agg(F.sum("n").alias("n")), "shingle-bins")
+
+
+def common_shingles(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles in at least COMMON of the documents, sorted, and their factor for weigh().
+
+    Two passes over all texts: the first counts documents by BINS hash bins,
+    the second counts exactly the shingles of bins full enough to hold a common
+    one. At most mean distinct shingles per document / COMMON can be common,
+    whatever the number of documents, so the result is small enough for every task.
+    """
+    counted = shingle_bins(texts)
     documents = (counted.where("bin = -1").agg(F.sum("n")).first()[0]) or 0
     least = COMMON * documents
     heavy = np.zeros(BINS, dtype=bool)
@@ -197,7 +203,9 @@ def links_between(members: DataFrame, texts: DataFrame, common: tuple[np.ndarray
     bucket is cut into parts of about PART texts, and each two parts meet in a
     cell, so no task holds more than two parts. Only texts outside the cell's
     largest component are compared with the others, and each gives one link for
-    every component it is close to, not one for every text.
+    every component it is close to, not one for every text. If ``members`` also
+    has guest, such rows needn't be compared with each other; guests is their
+    number in the bucket, and n leaves them out.
     """
     def compare(cell: pa.Table) -> pa.Table:
         ids = cell["id"].combine_chunks()
@@ -223,8 +231,12 @@ def links_between(members: DataFrame, texts: DataFrame, common: tuple[np.ndarray
                 other.append(found)
         return pa.table({"a": ids.take(pa.array(np.concatenate(one))), "b": ids.take(pa.array(np.concatenate(other)))})
 
-    parts = F.ceil(F.col("n") / PART)
-    cells = (members.withColumn("part", F.pmod(F.xxhash64("id"), parts)).withColumn("with", F.explode(F.sequence(F.lit(0), parts - 1)))
+    if "guest" not in members.columns:
+        members = members.withColumns({"guest": F.lit(False), "guests": F.lit(0)})
+    parts, guest_parts = F.ceil(F.col("n") / PART), F.ceil(F.col("guests") / PART)
+    part = F.when(F.col("guest"), parts + F.pmod(F.xxhash64("id"), guest_parts)).otherwise(F.pmod(F.xxhash64("id"), parts))
+    met = F.when(F.col("guest"), parts).otherwise(parts + guest_parts)
+    cells = (members.withColumn("part", part).withColumn("with", F.explode(F.sequence(F.lit(0), met - 1)))
              .select("bucket", F.least("part", "with").alias("low"), F.greatest("part", "with").alias("high"), "id", "component"))
     kind = members.schema["id"].dataType.simpleString()
     return (cells.join(texts.select(F.col("doc_id").alias("id"), "text"), "id").groupBy("bucket", "low", "high")
@@ -237,6 +249,48 @@ def join_bucket(rows: DataFrame, facts: DataFrame, key: str) -> DataFrame:
     return rows.withColumn("split", F.pmod(F.xxhash64(key), F.lit(SPLIT)).cast("int")).join(facts, ["bucket", "split"]).drop("split")
 
 
+def rarest_shingles(members: DataFrame, texts: DataFrame, common: tuple[np.ndarray, np.ndarray]) -> DataFrame:
+    """Buckets for links_between() in which any two similar texts of ``members`` (id, component) meet.
+
+    All shingles are put in one order, rare ones first. What two similar texts
+    share weighs at least SIMILARITY of the heavier text and 2 * SIMILARITY /
+    (1 + SIMILARITY) of the lighter one, so the first shingle they share comes
+    before that much of either text is passed over. Each text is put in the
+    buckets of its shingles up to there: as a guest where it can only be the
+    heavier one. Texts built on a long common passage meet nowhere unless they
+    also share what is rare in them.
+    """
+    texts = saved(texts.join(members.withColumnRenamed("id", "doc_id"), "doc_id").select("doc_id", "component", "text"), "crowd-texts")
+    counted = shingle_bins(texts.select("text")).where("bin >= 0").toArrow()
+    often = np.zeros(BINS, dtype=np.int64)
+    often[counted["bin"].to_numpy()] = counted["n"].to_numpy()
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, found, guests = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)], [np.zeros(0, bool)]
+            for i, shingles in enumerate(_texts(batch["text"])):
+                features, weights = weigh(shingles, common)
+                order = np.lexsort((features, often[(features % np.uint64(BINS)).astype(np.intp)]))
+                weights = weights[order]
+                passed = (np.cumsum(weights) - weights) / weights.sum()
+                first = order[passed <= 1 - SIMILARITY + 1e-6]
+                rows.append(np.full(len(first), i))
+                found.append(features[first])
+                guests.append(passed[:len(first)] > 1 - 2 * SIMILARITY / (1 + SIMILARITY) + 1e-6)
+            at = pa.array(np.concatenate(rows))
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64)), batch["doc_id"].take(at), batch["component"].take(at),
+                                              pa.array(np.concatenate(guests))], ["bucket", "id", "component", "guest"])
+
+    kind = members.schema["id"].dataType.simpleString()
+    rows = saved(texts.mapInArrow(rarest, f"bucket long, id {kind}, component {kind}, guest boolean"), "rarest-shingles")
+    facts = (rows.groupBy("bucket").agg(F.count_if(~F.col("guest")).alias("n"), F.count_if("guest").alias("guests"), F.min("component").alias("low"),
+                                        F.max("component").alias("high"), F.bit_xor(F.xxhash64("id", "guest")).alias("members"))
+             .where("n > 0 and low <> high"))
+    # Shingles with the same texts make one bucket.
+    facts = facts.select("bucket", "n", "guests", F.xxhash64("members", "n", "guests").alias("same"))
+    return join_bucket(rows, facts, "id").drop("bucket").withColumnRenamed("same", "bucket").distinct()
+
+
 def near_components(bands: DataFrame, texts: DataFrame, common: tuple[np.ndarray, np.ndarray]) -> DataFrame:
     """``id`` and ``component`` of every text that is similar to another one which shares a band with it.
 
@@ -245,41 +299,39 @@ def near_components(bands: DataFrame, texts: DataFrame, common: tuple[np.ndarray
     if close to it. A bucket is looked at again without its leader if members of
     different components are left that may be close to one another: those that
     were not close to the leader, and by the triangle inequality the close ones
-    in reach of them. Up to CROWD of them are compared with each other; a larger
-    crowd is first parted by a second shared band, and so on.
+    in reach of them. Up to CROWD of them are all compared with each other; in a
+    larger crowd, those that share one of their rarest shingles, which similar
+    texts always do.
     """
     reach = 1 - SIMILARITY
     all_bands = saved(bands.select("id", F.posexplode("bands").alias("band", "value")), "bands")
-    all_bands = all_bands.select("id", F.xxhash64("band", "value").alias("value"), F.expr("shiftleft(1, band)").alias("band"))
-    # A bucket is named by the xor of its bands' values, so the order in which they were added doesn't matter.
-    buckets = all_bands.select("id", F.col("value").alias("bucket"), F.col("band").alias("used"))
-    links = None
-    while True:
-        leaders = saved(buckets.groupBy("bucket").agg(F.min("id").alias("leader"), F.max("id").alias("last")).where("leader <> last").drop("last"), "leaders")
-        claims = saved(buckets.join(leaders, "bucket").where("id <> leader").select("bucket", "used", F.col("id").alias("member"), "leader"), "claims")
-        pairs = claims.select("member", "leader").distinct()
-        if links is None:
-            # Only texts that share a bucket are ever compared; the others aren't moved again.
-            alike = saved(pairs.select(F.col("member").alias("doc_id")).union(pairs.select("leader")).distinct(), "candidates")
-            texts = saved(texts.join(alike, "doc_id"), "candidate-texts")
-        measured = saved(distances(pairs, texts, common), "distances")
-        close = measured.where(F.col("distance") <= reach + 1e-9).select(F.col("member").alias("a"), F.col("leader").alias("b"))
-        links = close if links is None else links.union(close)
-        labels = components(links)
-        apart = claims.join(measured, ["member", "leader"])
-        nearest = apart.where(F.col("distance") > reach + 1e-9).groupBy("bucket").agg(F.min("distance").alias("nearest"))
-        left = (join_bucket(apart, nearest, "member").where(F.col("distance") >= F.col("nearest") - reach).select("bucket", "used", F.col("member").alias("id"))
-                .join(labels, "id", "left").select("bucket", "used", "id", F.coalesce("component", "id").alias("component")))
-        left = saved(left, "left")
-        mixed = left.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n")).where("low <> high").select("bucket", "n")
-        left = saved(join_bucket(left, mixed, "id"), "left-mixed")
-        found = saved(links_between(left.where(F.col("n") <= CROWD), texts, common), "links-between")
-        links = links.union(found)
-        crowds = left.where(F.col("n") > CROWD)
-        if crowds.isEmpty():
-            return labels if found.isEmpty() else components(labels.select(F.col("id").alias("a"), F.col("component").alias("b")).union(found))
-        buckets = (crowds.join(all_bands, "id").where(F.col("used").bitwiseAND(F.col("band")) == 0)
-                   .select("id", F.col("bucket").bitwiseXOR(F.col("value")).alias("bucket"), F.col("used").bitwiseOR(F.col("band")).alias("used")).distinct())
+    buckets = all_bands.select("id", F.xxhash64("band", "value").alias("bucket"))
+    leaders = saved(buckets.groupBy("bucket").agg(F.min("id").alias("leader"), F.max("id").alias("last")).where("leader <> last").drop("last"), "leaders")
+    claims = saved(buckets.join(leaders, "bucket").where("id <> leader").select("bucket", F.col("id").alias("member"), "leader"), "claims")
+    pairs = claims.select("member", "leader").distinct()
+    # Only texts that share a bucket are ever compared; the others aren't moved again.
+    alike = saved(pairs.select(F.col("member").alias("doc_id")).union(pairs.select("leader")).distinct(), "candidates")
+    texts = saved(texts.join(alike, "doc_id"), "candidate-texts")
+    measured = saved(distances(pairs, texts, common), "distances")
+    labels = components(measured.where(F.col("distance") <= reach + 1e-9).select(F.col("member").alias("a"), F.col("leader").alias("b")))
+    apart = claims.join(measured, ["member", "leader"])
+    nearest = apart.where(F.col("distance") > reach + 1e-9).groupBy("bucket").agg(F.min("distance").alias("nearest"))
+    left = (join_bucket(apart, nearest, "member").where(F.col("distance") >= F.col("nearest") - reach).select("bucket", F.col("member").alias("id"))
+            .join(labels, "id", "left").select("bucket", "id", F.coalesce("component", "id").alias("component")))
+    left = saved(left, "left")
+    mixed = left.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n")).where("low <> high").select("bucket", "n")
+    left = saved(join_bucket(left, mixed, "id"), "left-mixed")
+    labels = _joined(labels, saved(links_between(left.where(F.col("n") <= CROWD), texts, common), "links-between"))
+    crowd = saved(left.where(F.col("n") > CROWD).select("id").distinct(), "crowd")
+    if crowd.isEmpty():
+        return labels
+    crowd = crowd.join(labels, "id", "left").select("id", F.coalesce("component", "id").alias("component"))
+    return _joined(labels, saved(links_between(rarest_shingles(crowd, texts, common), texts, common), "links-in-crowds"))
+
+
+def _joined(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """The components ``labels`` (id, component) after adding ``links`` (a, b)."""
+    return labels if links.isEmpty() else components(labels.select(F.col("id").alias("a"), F.col("component").alias("b")).union(links))
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
