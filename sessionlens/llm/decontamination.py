@@ -1,4 +1,4 @@
-"""Finding benchmark items inside documents, by SimHash of item-sized windows."""
+"""Finding benchmark items inside documents, by comparing item-sized windows."""
 
 from __future__ import annotations
 
@@ -9,11 +9,6 @@ from sessionlens.llm.tables import read_table, saved
 
 # Least multiset Jaccard similarity of the five-word shingles of a window and an item.
 SIMILARITY = 0.8
-# Fingerprints within this Hamming distance are compared. One more block than
-# that guarantees that two such fingerprints agree on a whole block.
-RADIUS = 15
-BLOCKS = RADIUS + 1
-BLOCK_BITS = 64 // BLOCKS
 
 
 def shingled(rows: DataFrame) -> DataFrame:
@@ -29,13 +24,13 @@ def shingled(rows: DataFrame) -> DataFrame:
     return hashed.withColumn("_shingles", five).drop("_hashes")
 
 
-def simhash(shingles: Column) -> Column:
-    """64 bits, each the majority among the shingles; a repeated shingle votes each time."""
-    def bit(b: Column) -> Column:
-        votes = F.aggregate(shingles, F.lit(0), lambda n, s: n + F.getbit(s, b).cast("int"))
-        return F.when(votes * 2 > F.size(shingles), F.call_function("shiftleft", F.lit(1).cast("long"), b)).otherwise(F.lit(0).cast("long"))
+def least_shingles(shingles: Column, size: Column) -> Column:
+    """The least shingles of a text; of two similar texts, the longer with ``size`` shingles, they have one in common.
 
-    return F.aggregate(F.sequence(F.lit(0), F.lit(63)), F.lit(0).cast("long"), lambda bits, b: bits.bitwiseOR(bit(b)))
+    Such texts share at least SIMILARITY * size shingles, so the least one that
+    they share is among the first of either, in order.
+    """
+    return F.array_distinct(F.slice(F.sort_array(shingles), 1, F.floor(size * (1 - SIMILARITY) + 1e-6).cast("int") + 1))
 
 
 def similarity(a: Column, b: Column) -> Column:
@@ -45,12 +40,6 @@ def similarity(a: Column, b: Column) -> Column:
     return shared / (F.size(a) + F.size(b) - shared)
 
 
-def blocks(fingerprint: Column) -> Column:
-    """(number, value) of each of the fingerprint's blocks."""
-    return F.transform(F.sequence(F.lit(0), F.lit(BLOCKS - 1)), lambda i: F.struct(
-        i.alias("block"), F.call_function("shiftrightunsigned", fingerprint, i * BLOCK_BITS).bitwiseAND(F.lit(2**BLOCK_BITS - 1)).alias("value")))
-
-
 def row_key(rows: DataFrame) -> DataFrame:
     """Add ``_row``, the same for rows of equal doc_id and text, and never NULL."""
     return rows.withColumn("_row", F.xxhash64("doc_id", "text"))
@@ -60,16 +49,15 @@ def contaminated(documents: DataFrame, items: DataFrame) -> DataFrame:
     """The benchmark items that documents contain: _row, doc_id, item_id, word_start, n_words, similarity.
 
     Windows as long as an item are laid wherever a document has five words in a
-    row in common with it; a window without any can't be similar. Window and
-    item fingerprints of equal length that agree on one of BLOCKS blocks and lie
-    within RADIUS are compared shingle by shingle. Each item appears once per
-    document, with its most similar window. Items of fewer than five words
+    row in common with it; a window without any can't be similar. A window and an
+    item are compared shingle by shingle if they have one of their least shingles
+    in common, as similar ones always do. Each item appears once per document,
+    with its most similar window. Items of fewer than five words
     never match, nor do NULL or shorter texts. Rows with equal doc_id and text
     count as one.
     """
     known = shingled(items.select("item_id", "text")).select("item_id", F.col("_shingles").alias("_item"), F.size("_shingles").alias("_size"))
     known = saved(known, "benchmark-texts").where("_size > 0")
-    known = saved(known.withColumn("_item_print", simhash(F.col("_item"))), "benchmark-items")
     seeds = saved(known.select("_size", F.posexplode("_item").alias("_at", "_shingle")).distinct(), "benchmark-shingles")
 
     # Without _outer, Spark would also filter on the array's size, and work out the array anew for each of its words.
@@ -80,12 +68,11 @@ def contaminated(documents: DataFrame, items: DataFrame) -> DataFrame:
     texts = row_key(documents.select("doc_id", "text")).join(windows, "_row")
     cut = shingled(texts).select("_row", "doc_id", F.explode_outer(F.transform("_windows", lambda w: F.struct(
         w["start"].alias("start"), w["size"].alias("size"), F.slice("_shingles", w["start"] + 1, w["size"]).alias("shingles")))).alias("_window"))
-    cut = saved(cut.select("_row", "doc_id", "_window.*").dropDuplicates(["_row", "start", "size"]).withColumn("_print", simhash(F.col("shingles"))), "benchmark-prints")
+    cut = saved(cut.select("_row", "doc_id", "_window.*").dropDuplicates(["_row", "start", "size"]), "benchmark-cuts")
 
-    by_block = cut.select("_row", "start", "size", "_print", F.inline(blocks(F.col("_print"))))
-    of_items = known.select("item_id", F.col("_size").alias("size"), "_item_print", F.inline(blocks(F.col("_item_print"))))
-    near = (by_block.join(of_items, ["size", "block", "value"]).where(F.bit_count(F.col("_print").bitwiseXOR(F.col("_item_print"))) <= RADIUS)
-            .select("_row", "start", "size", "item_id").distinct())
+    by_shingle = cut.select("_row", "start", "size", F.explode_outer(least_shingles(F.col("shingles"), F.col("size"))).alias("least"))
+    of_items = known.select("item_id", F.col("_size").alias("size"), F.explode_outer(least_shingles(F.col("_item"), F.col("_size"))).alias("least"))
+    near = by_shingle.join(of_items, ["size", "least"]).select("_row", "start", "size", "item_id").distinct()
     compared = (near.join(cut, ["_row", "start", "size"]).join(known.select("item_id", "_item"), "item_id")
                 .withColumn("similarity", similarity(F.col("shingles"), F.col("_item"))).where(F.col("similarity") >= SIMILARITY))
     best = compared.groupBy("_row", "item_id").agg(F.max(F.struct("similarity", -F.col("start"), "size", "doc_id")).alias("best"))
