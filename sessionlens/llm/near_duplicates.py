@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionlens.llm import text_arrays
@@ -237,7 +237,7 @@ def links_between(members: DataFrame, texts: DataFrame, common: tuple[np.ndarray
     part = F.when(F.col("guest"), parts + F.pmod(F.xxhash64("id"), guest_parts)).otherwise(F.pmod(F.xxhash64("id"), parts))
     met = F.when(F.col("guest"), parts).otherwise(parts + guest_parts)
     cells = (members.withColumn("part", part).withColumn("with", F.explode(F.sequence(F.lit(0), met - 1)))
-             .select("bucket", F.least("part", "with").alias("low"), F.greatest("part", "with").alias("high"), "id", "component"))
+             .select("bucket", F.least("part", "with").alias("low"), F.greatest("part", "with").alias("high"), "id", F.xxhash64("component").alias("component")))
     kind = members.schema["id"].dataType.simpleString()
     return (cells.join(texts.select(F.col("doc_id").alias("id"), "text"), "id").groupBy("bucket", "low", "high")
             .applyInArrow(compare, f"a {kind}, b {kind}"))
@@ -335,40 +335,55 @@ def _joined(labels: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
-    """doc_id, digest and class_id of every document that has an id and a text.
+    """doc_id, digest, class_id and stands of every document that has an id and a text.
 
     Documents share a class if a chain of documents at least SIMILARITY alike
     connects them; class_id is the least doc_id in it. Equal texts always share
     one, also texts without words. Texts shorter than five words are compared
     as a whole. Rows with a NULL text or doc_id are left out: there is nothing
-    to compare or to name. Rows with equal ids are one record and share a class.
+    to compare or to name. Rows with equal ids but different texts are classed
+    each by its own text; two such classes may then bear the same class_id.
+    ``stands`` is true for the row that stands for its class, and its exact repeats.
     """
     texts = documents.select("doc_id", "text").where("doc_id is not null and text is not null")
     common = common_shingles(texts.select("text"))
     sketched = saved(sketches(texts, common), "sketches")
     copies = saved(sketched.groupBy("digest").agg(F.min("doc_id").alias("id")), "copies")
-    bands = sketched.join(copies, (sketched["digest"] == copies["digest"]) & (F.col("doc_id") == F.col("id"))).select("id", "bands").dropDuplicates(["id"])
-    labels = near_components(bands, texts, common)
-    named = saved(copies.join(labels, "id", "left").select("digest", F.coalesce("component", "id").alias("class_id")), "classes")
+    # A text goes by its least doc_id, and by its digest too if any id stands on different texts.
+    text = F.xxhash64("digest")
+    unique = sketched.groupBy("doc_id").agg(F.min(text).alias("low"), F.max(text).alias("high")).where("low <> high").isEmpty()
+
+    def name(doc_id: Column, digest: Column) -> Column:
+        return doc_id if unique else F.struct(doc_id.alias("doc_id"), digest.alias("digest"))
+
+    bands = (sketched.join(copies, (sketched["digest"] == copies["digest"]) & (F.col("doc_id") == F.col("id")))
+             .select(name(F.col("id"), copies["digest"]).alias("id"), "bands").dropDuplicates(["id"]))
+    labels = near_components(bands, texts.select(name(F.col("doc_id"), F.md5("text")).alias("doc_id"), "text"), common)
+    named = copies.select("digest", name(F.col("id"), F.col("digest")).alias("id")).join(labels, "id", "left")
+    named = saved(named.select("digest", F.coalesce("component", "id").alias("class")), "classes")
     # A text with very many copies is dealt to SPLIT tasks: its class goes to each part first.
     dealt = sketched.select("doc_id", "digest", F.pmod(F.xxhash64("doc_id"), F.lit(SPLIT)).alias("split"))
     parts = saved(dealt.select("digest", "split").distinct().join(named, "digest"), "class-parts")
-    return dealt.join(parts, ["digest", "split"]).select("doc_id", "digest", "class_id")
+    return dealt.join(parts, ["digest", "split"]).select("doc_id", "digest", F.col("class" if unique else "class.doc_id").alias("class_id"),
+                                                         (name(F.col("doc_id"), F.col("digest")) == F.col("class")).alias("stands"))
 
 
 def drop_near_duplicates(documents: DataFrame) -> DataFrame:
     """One document of each class of near_duplicates(), with all its columns.
 
-    The one with the least doc_id stays. Rows that near_duplicates() leaves out stay too.
+    The one with the least doc_id stays, whatever other texts have that id. Rows
+    that near_duplicates() leaves out stay too.
     """
-    found = near_duplicates(documents)
-    others = saved(found.where("doc_id <> class_id").select(F.col("doc_id").alias("_copy"), F.col("digest").alias("_digest")).distinct(), "dropped-copies")
-    kept = documents.join(others, (documents["doc_id"] == others["_copy"]) & (F.md5(documents["text"]) == others["_digest"]), "left_anti")
-    twice = saved(found.where("doc_id = class_id").groupBy(F.col("doc_id").alias("_copy")).count().where("count > 1"), "repeated-rows")
+    def rows(df: DataFrame, of: DataFrame) -> Column:
+        return (df["doc_id"] == of["_copy"]) & (F.md5(df["text"]) == of["_digest"])
+
+    found = near_duplicates(documents).select(F.col("doc_id").alias("_copy"), F.col("digest").alias("_digest"), "stands")
+    others = saved(found.where("not stands").select("_copy", "_digest").distinct(), "dropped-copies")
+    kept = documents.join(others, rows(documents, others), "left_anti")
+    twice = saved(found.where("stands").groupBy("_copy", "_digest").count().where("count > 1"), "repeated-rows")
     if twice.isEmpty():
         return kept
-    repeated = kept["doc_id"] == twice["_copy"]
-    return kept.join(twice, repeated, "left_anti").union(kept.join(twice, repeated, "left_semi").dropDuplicates(["doc_id"]))
+    return kept.join(twice, rows(kept, twice), "left_anti").union(kept.join(twice, rows(kept, twice), "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
