@@ -10,10 +10,12 @@ def json_object(c: Column, schema: str, single_quotes: bool = False) -> Column:
     """The text read by ``schema`` if it is one whole JSON object, else NULL.
 
     Text after the object would go unnoticed, so it is read as the only member
-    of an array.
+    of an array. Text that closes this array early has just one member even when
+    another is put behind it.
     """
     members = F.from_json(F.concat(F.lit("["), c, F.lit("]")), f"array<{schema}>", {"allowSingleQuotes": str(single_quotes).lower()})
-    return F.when(F.size(members) == 1, F.get(members, F.lit(0)))
+    whole = F.json_array_length(F.concat(F.lit("["), c, F.lit(",0]"))) == 2
+    return F.when((F.size(members) == 1) & whole, F.get(members, F.lit(0)))
 
 
 def json_int_field(c: Column, key: str) -> Column:

@@ -16,7 +16,8 @@ from sessionlens.tables import read_table
 def has_bad_piece(column: str) -> Column:
     """The id list holds a piece that is neither empty nor an id."""
     filled = F.filter(F.transform(F.split(column, ","), strip_space), lambda piece: piece != "")
-    return F.coalesce(F.size(filled) > F.size(parse_id_list(column)), F.lit(False))
+    # Empty text has no list; its size must not be asked for, as it is -1 outside of ANSI mode.
+    return F.coalesce(F.when(F.col(column) != "", F.size(filled) > F.size(parse_id_list(column))), F.lit(False))
 
 
 def audit(raw: DataFrame, users: DataFrame, products: DataFrame) -> DataFrame:

@@ -20,12 +20,14 @@ from sessionlens.tables import read_table
 
 FIELD_SEPARATOR = "\x01"
 NULL_MARKER = "null"
+# Named when reading: by default a carriage return inside a text would end its line too.
+LINE_SEPARATOR = "\n"
 
 
 def write_delimited(df: DataFrame, path: str) -> None:
     """Write ``df`` as delimited text lines, fields in column order."""
     fields = [F.coalesce(F.col(c).cast("string"), F.lit(NULL_MARKER)) for c in df.columns]
-    df.select(F.concat_ws(FIELD_SEPARATOR, *fields).alias("value")).write.mode("errorifexists").text(path)
+    df.select(F.concat_ws(FIELD_SEPARATOR, *fields).alias("value")).write.mode("errorifexists").option("lineSep", LINE_SEPARATOR).text(path)
 
 
 def parse_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
@@ -43,7 +45,7 @@ def parse_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
 
 def read_delimited(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read delimited text lines with a declared schema (a value that does not fit is NULL)."""
-    return parse_lines(spark.read.text(path), schema)
+    return parse_lines(spark.read.option("lineSep", LINE_SEPARATOR).text(path), schema)
 
 
 def delimited_text_roundtrip(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:

@@ -16,13 +16,14 @@ from pyspark.sql import functions as F
 
 from sessionlens.schemas import NORMALIZED_ACTIONS, VISIT_ACTIONS
 from sessionlens.sources.actions import ACTION_COLUMNS, normalized_columns
-from sessionlens.sources.delimited import parse_lines
+from sessionlens.sources.delimited import LINE_SEPARATOR, parse_lines
 
 
 def ingest_new_files(spark: SparkSession, text_dir: str, table_dir: str, quarantine_dir: str,
                      checkpoint_dir: str, max_files_per_batch: int = 1000) -> None:
     """Load every not-yet-seen text file of ``text_dir`` and wait until done."""
-    raw = parse_lines(spark.readStream.option("maxFilesPerTrigger", max_files_per_batch).text(text_dir), VISIT_ACTIONS)
+    lines = spark.readStream.option("maxFilesPerTrigger", max_files_per_batch).option("lineSep", LINE_SEPARATOR).text(text_dir)
+    raw = parse_lines(lines, VISIT_ACTIONS)
     rows = raw.select(*[F.col(c).alias(f"raw_{c}") for c in ACTION_COLUMNS], *normalized_columns())
     good = rows.where(F.col("action_time").isNotNull()).select(*ACTION_COLUMNS)
     bad = rows.where(F.col("action_time").isNull()).select(*[F.col(f"raw_{c}").alias(c) for c in ACTION_COLUMNS])

@@ -5,14 +5,18 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from sessionlens.context import fresh_dir
 from sessionlens.functions.calendar import clock_seconds, time_features
 from sessionlens.functions.json_fields import json_int_field
 from sessionlens.functions.parsing import parse_action_time, parse_day, parse_id_list
 from sessionlens.operators.cohort import cohort_tests, apply_tests
+from sessionlens.operators.log_audit import has_bad_piece
 from sessionlens.operators.numbering import number_within_groups
 from sessionlens.operators.records import encode_sessions
 from sessionlens.operators.staff import grade_band
 from sessionlens.operators.tasks import TaskParams, parse_params
+from sessionlens.schemas import USER_PROFILES
+from sessionlens.sources.delimited import read_delimited, write_delimited
 
 
 @pytest.fixture(params=["UTC", "America/New_York"])
@@ -51,7 +55,8 @@ def test_only_whole_json_objects_count(spark):
     rows = parse_params(spark.createDataFrame(list(enumerate(texts)), "task_id long, task_param string")).collect()
     assert [r["valid"] for r in sorted(rows, key=lambda r: r["task_id"])] == [True, True] + [False] * 6
     assert one(spark, "{'product_status': 1}", lambda c: json_int_field(c, "product_status")) == "1"
-    assert one(spark, '{"product_status": 1} x', lambda c: json_int_field(c, "product_status")) is None
+    for text in ('{"product_status": 1} x', '{"product_status": 1}] x [', '{"product_status": 1},0]', '{"product_status": 1},0] x ['):
+        assert one(spark, text, lambda c: json_int_field(c, "product_status")) is None
 
 
 def test_empty_parameter_list_passes_no_session(spark):
@@ -88,3 +93,17 @@ def test_bands_join_by_key(spark):
         assert sorted(tuple(r) for r in joined.collect()) == [(701.0, 1), (1300.0, 2), (9_000_000.0, 2)]
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_empty_id_lists_are_not_bad_outside_ansi_mode(spark):
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    assert [one(spark, text, lambda c: has_bad_piece("t")) for text in ("", "1,x", "1,2")] == ["false", "true", "false"]
+    spark.conf.set("spark.sql.ansi.enabled", before)
+
+
+def test_delimited_text_keeps_carriage_returns(spark):
+    users = spark.createDataFrame([(1, "a\rb", None, 5, "\r", "", "x\r\r")], USER_PROFILES)
+    path = fresh_dir(spark, "carriage-returns")
+    write_delimited(users, path)
+    assert read_delimited(spark, path, USER_PROFILES).collect() == users.collect()

@@ -2,10 +2,11 @@
 
 import pytest
 
-from sessionlens.operators import (cohort, funnel, graph, ledger, log_audit, lookup, page_flow, products, ranking,
+from sessionlens.operators import (baskets, cohort, funnel, graph, ledger, log_audit, lookup, page_flow, products, ranking,
                                   records, report_tasks, sampling, sessions, staff, statements, tasks)
 from sessionlens.plans import session_task
 from sessionlens.sources import actions, catalog, cells, delimited
+from sessionlens.streaming import search_trends
 from tests.compare import assert_same_rows
 from tests.conftest import duck_for
 
@@ -32,6 +33,8 @@ CHECKS = [
     ("run_product_tasks", report_tasks.run_product_tasks, report_tasks.RUN_PRODUCT_TASKS_SQL),
     ("action_log_audit", log_audit.action_log_audit, log_audit.ACTION_LOG_AUDIT_SQL),
     ("account_statements", statements.account_statements, statements.ACCOUNT_STATEMENTS_SQL),
+    ("products_ordered_together", baskets.products_ordered_together, baskets.PRODUCTS_ORDERED_TOGETHER_SQL),
+    ("streaming_search_trends", search_trends.streaming_search_trends, search_trends.SEARCH_TRENDS_SQL),
     ("category_counts", ranking.category_counts, ranking.CATEGORY_COUNTS_SQL),
     ("top_categories", ranking.top_categories, ranking.TOP_CATEGORIES_SQL),
     ("top_category_session_clicks", ranking.top_category_session_clicks, ranking.TOP_CATEGORY_SESSION_CLICKS_SQL),
