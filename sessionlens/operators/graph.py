@@ -25,6 +25,12 @@ Strong components combine three steps until no vertex is left:
 Trimming and contraction remove long chains, which would otherwise cost one
 colouring round per chain link. A contracted vertex joins its run's
 component when the run's start and end share one; otherwise it is alone.
+
+Where paths are long without being chains, colouring is given up after some
+rounds, and cycles are merged instead: every vertex follows one of its edges, so
+that all end up on cycles. Pointer jumping finds these in
+O(log length) rounds, and each becomes one vertex. Long paths lead around long
+cycles, so little is left of them.
 """
 
 from __future__ import annotations
@@ -36,6 +42,12 @@ from sessionlens.context import fresh_dir
 from sessionlens.tables import read_table
 
 
+# Rounds after which colouring is given up, at first; it gets twice as many whenever merging cycles hardly helps.
+COLOUR_ROUNDS = 8
+# The part of the vertices that a step must remove to be taken again before the next kind of step.
+WORTHWHILE = 0.1
+
+
 class _Rounds:
     """State of one iterative job, each round written as a table under a fresh shared folder.
 
@@ -184,12 +196,45 @@ def _jump(r: _Rounds, chain: DataFrame) -> DataFrame:
             return state.drop("changed")
 
 
-def _colour_pass(r: _Rounds, pairs: DataFrame, vertices: DataFrame, hops: int = 2) -> DataFrame:
+def _cycles(r: _Rounds, pairs: DataFrame) -> DataFrame:
+    """(x, rep) of vertices on cycles that arise when every vertex follows one of its edges; rep is the cycle's least id.
+
+    It is the edge to the neighbour that fewest edges enter, at random among
+    equal ones: ways through much visited vertices are short, and so are their
+    cycles. Pointers jump twice as far each round. A vertex whose way ends is left out.
+    The vertices that pointers lead to become fewer until only cycles are left;
+    from then on their number stays the same. ``low`` is the least id on the way: it
+    is a cycle's least id once no round lowers any.
+    """
+    entering = pairs.groupBy("dst").agg(F.count(F.lit(1)).alias("entering"))
+    picked = F.min_by("dst", F.struct("entering", F.xxhash64("src", "dst", F.lit(r.n))))
+    state = r.keep(pairs.join(entering, "dst").groupBy(F.col("src").alias("x")).agg(picked.alias("end")).withColumn("low", F.col("x")))
+    reached = None
+    while True:
+        ahead = state.select(F.col("x").alias("end"), F.col("end").alias("next"), F.col("low").alias("low_ahead"))
+        low = F.least("low", "low_ahead")
+        state, counts = r.step(state.join(ahead, "end").select("x", F.col("next").alias("end"), low.alias("low"), (low < F.col("low")).alias("lowered")),
+                               lowered=F.col("lowered"))
+        state = state.drop("lowered")
+        before, reached = reached, state.select("end").distinct().count()
+        if reached == before and not counts["lowered"]:
+            return state.join(state.select(F.col("end").alias("x")).distinct(), "x", "left_semi").select("x", F.col("low").alias("rep"))
+
+
+def _merge(r: _Rounds, pairs: DataFrame, merged: DataFrame) -> DataFrame:
+    """The edges after each merged vertex is replaced by its representative."""
+    for side in ("src", "dst"):
+        reps = merged.select(F.col("x").alias(side), "rep")
+        pairs = pairs.join(reps, side, "left").withColumn(side, F.coalesce("rep", side)).drop("rep")
+    return r.keep(pairs.select("src", "dst").where("src <> dst").distinct())
+
+
+def _colour_pass(r: _Rounds, pairs: DataFrame, vertices: DataFrame, most: int, hops: int = 2) -> DataFrame | None:
     """One colouring pass: (x, label) for every vertex whose component it settles.
 
     Each written round takes ``hops`` propagation steps; ``moved`` records
     whether any step lowered a colour, so a round without moves is the
-    fixpoint.
+    fixpoint. The pass is given up if either search takes more than ``most`` rounds.
     """
     def hop(colour: DataFrame) -> DataFrame:
         pushed = pairs.join(colour.select(F.col("x").alias("src"), "c"), "src") \
@@ -199,28 +244,30 @@ def _colour_pass(r: _Rounds, pairs: DataFrame, vertices: DataFrame, hops: int =
             (F.col("moved") | F.coalesce(F.col("pc") < F.col("c"), F.lit(False))).alias("moved"))
 
     colour = vertices.select("x", F.col("x").alias("c"))
-    while True:
+    for _ in range(most):
         nxt = colour.select("x", "c", F.lit(False).alias("moved"))
         for _ in range(hops):
             nxt = hop(nxt)
         colour, counts = r.step(nxt, moved=F.col("moved"))
         if counts["moved"] == 0:
             break
+    else:
+        return None
     inner = (pairs.join(colour.select(F.col("x").alias("src"), F.col("c").alias("cs")), "src")
              .join(colour.select(F.col("x").alias("dst"), F.col("c").alias("cd")), "dst")
              .where(F.col("cs") == F.col("cd")).select("src", "dst"))
     inner = r.keep(inner)
     reached = r.keep(colour.where(F.col("x") == F.col("c")).select("x", F.col("c").alias("label")))
     frontier = reached
-    while True:
+    for _ in range(most * hops):
         back = (inner.join(frontier.select(F.col("x").alias("dst"), "label"), "dst")
                 .select(F.col("src").alias("x"), "label").distinct()
                 .join(reached.select("x"), "x", "left_anti"))
         frontier, counts = r.step(back)
         if counts["rows"] == 0:
-            break
+            return reached
         reached = r.keep(reached.unionByName(frontier))
-    return reached
+    return None
 
 
 def strong_labels(edges: DataFrame) -> DataFrame:
@@ -229,16 +276,17 @@ def strong_labels(edges: DataFrame) -> DataFrame:
     r = _Rounds(spark, "strong-components")
     pairs = r.keep(edge_pairs(edges))
     settled = []          # (x, label) frames over written rounds, labels are final representatives
-    contracted = []       # per level: (x, p, s) for vertices replaced by an edge p -> s
+    contracted = []       # per level: (x, p, s) for vertices replaced by an edge p -> s, or merged into p = s
+    most, merging = COLOUR_ROUNDS, False
     is_end = (F.col("indeg") == 0) | (F.col("outdeg") == 0)
     is_chain = (F.col("indeg") == 1) & (F.col("outdeg") == 1)
     while True:
         deg, counts = r.step(_degrees(pairs), ends=is_end, chain=is_chain)
         if counts["rows"] == 0:
             break
-        progressed = False
+        size, gone = counts["rows"], 0
         if counts["ends"] > 0:
-            progressed = True
+            gone += counts["ends"]
             ends = deg.where(is_end).select("x")
             settled.append(ends.select("x", F.col("x").alias("label")))
             # Left unwritten for now: an anti-join over written tables, written
@@ -249,7 +297,7 @@ def strong_labels(edges: DataFrame) -> DataFrame:
             if counts["chain"] == 0:
                 pairs = r.keep(pairs)
         if counts["chain"] > 0:
-            progressed = True
+            gone += counts["chain"]
             chain = deg.where(is_chain).select("x", "nxt", "prv")
             fwd = _jump(r, chain)
             settled.append(fwd.where(~F.col("done")).select("x", F.col("low").alias("label")))
@@ -267,9 +315,18 @@ def strong_labels(edges: DataFrame) -> DataFrame:
             bridges = (runs.select(F.col("p").alias("src"), F.col("s").alias("dst"))
                        .where(F.col("src") != F.col("dst")))
             pairs = r.keep(kept.unionByName(bridges).distinct())
-        if progressed:
+        if gone >= size * WORTHWHILE:
+            continue
+        left = pairs.select(F.explode(F.array("src", "dst")).alias("x")).distinct() if gone else deg.select("x")
+        found = None if merging else _colour_pass(r, pairs, left, most)
+        if found is None:
+            merged = r.keep(_cycles(r, pairs).where("x <> rep"))
+            contracted.append(merged.select("x", F.col("rep").alias("p"), F.col("rep").alias("s")))
+            pairs = _merge(r, pairs, merged)
+            merging = merged.count() >= size * WORTHWHILE
+            if not merging:
+                most *= 2
             continue
-        found = _colour_pass(r, pairs, deg.select("x"))
         settled.append(found)
         done = found.select("x")
         pairs = r.keep(pairs.join(done.withColumnRenamed("x", "src"), "src", "left_anti")

@@ -230,6 +230,32 @@ def test_components_match_brute_force(spark, name):
     assert weak == _brute_wcc(edges)
 
 
+def _lanes(n):
+    """Two rings side by side in opposite directions, with a way over at every step and one way back."""
+    return [e for i in range(n) for e in ((i, (i + 1) % n), (n + (i + 1) % n, n + i), (i, n + i))] + [(n, 0)]
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_merged_cycles_give_the_same_components(spark, monkeypatch, seed):
+    monkeypatch.setattr(graph, "COLOUR_ROUNDS", 0)
+    rnd = random.Random(seed)
+    edges = _lanes(12) + [(rnd.randint(30, 60), rnd.randint(25, 65)) for _ in range(70)] + [(5, 40), (41, 100), (100, 101), (101, 100)]
+    got = {r["vertex_id"]: r["component_id"] for r in graph.strong_labels(_edges_df(spark, edges)).collect()}
+    assert got == _brute_scc(edges)
+
+
+def test_rounds_do_not_follow_the_length_of_a_ring(spark, monkeypatch):
+    written = []
+    keep = graph._Rounds.keep
+    monkeypatch.setattr(graph._Rounds, "keep", lambda self, df: written.append(1) or keep(self, df))
+    rounds = []
+    for n in (100, 1000):
+        written.clear()
+        assert graph.strong_labels(_edges_df(spark, _lanes(n))).select("component_id").distinct().count() == 1
+        rounds.append(len(written))
+    assert rounds[1] < 1.5 * rounds[0]
+
+
 def test_reference_time_is_zone_free(spark):
     from sessionlens.functions.calendar import time_features
     df = spark.createDataFrame([(dt.datetime(2026, 3, 15, 12, 0, 5),), (None,)], "t timestamp_ntz")
