@@ -46,53 +46,63 @@ def water_fill(sizes: DataFrame, budget: float = BUDGET, max_epochs: float = MAX
     return ranked.select("source", "source_size", "weight", F.coalesce(F.least(F.col("cap"), level * F.col("weight")), F.col("cap")).alias("target"))
 
 
-def repetitions(documents: DataFrame, targets: DataFrame, seed: int = 0) -> DataFrame:
-    """How often each document enters the mix: column ``repeats``.
-
-    ``documents`` has doc_id, source and size; ``targets`` comes from
-    water_fill. A source at 1.4 epochs takes every document once and some a
-    second time: those first in a seeded random order, up to 0.4 of the
-    source's size. The words taken thus miss the target by half a document at
-    most. Documents without words are taken for whole repetitions only. Equal
-    inputs and seeds give equal mixes; repeated rows count one by one.
+def sized(documents: DataFrame, seed: int = 0) -> DataFrame:
+    """Add ``_size``, the words of the text, and ``_draw``, a seeded hash of doc_id and text; NULL for a text without words."""
+    size = F.size(words(F.col("text"))).cast("long")
+    return documents.withColumn("_size", size).withColumn("_draw", F.when(F.col("_size") > 0, F.xxhash64(F.lit(seed), "doc_id", "text")))
+
+
+def cut_offs(draws: DataFrame, targets: DataFrame) -> DataFrame:
+    """For each source: how often every document is taken (``whole``), and the hash up to which once more (``last``).
+
+    ``draws`` has source, _size and _draw; ``targets`` comes from water_fill().
+    A source at 1.4 epochs takes every document once and some a second time:
+    those first by hash, up to 0.4 of the source's size. The words taken thus
+    miss the target by half a document at most, or half of all rows with one id and text.
     """
-    wide = documents.select("doc_id", "source", "size")
-    ranked = running_total(wide, "source", F.xxhash64(F.lit(seed), "doc_id", "size"), F.col("size"), "reached")
-    goals = targets.withColumnRenamed("source", "_source")
     epochs = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
-    whole = F.floor(epochs)
-    part = (epochs - whole) * F.col("source_size")
-    more = (F.col("size") > 0) & (F.col("reached") - F.col("size") / 2 < part)
-    return (ranked.join(goals, F.col("source").eqNullSafe(F.col("_source")))
-            .select("doc_id", "source", "size", "source_size", "target", (whole + more.cast("long")).cast("long").alias("repeats")))
+    goals = targets.withColumn("whole", F.floor(epochs)).withColumn("part", (epochs - F.col("whole")) * F.col("source_size"))
+    alike = draws.where("_draw is not null").groupBy("source", "_draw").agg(F.sum("_size").alias("_size"))
+    ranked = running_total(alike, "source", F.col("_draw"), F.col("_size"), "reached")
+    parts = goals.select(F.col("source").alias("_source"), "part")
+    more = (ranked.join(parts, F.col("source").eqNullSafe(F.col("_source"))).where(F.col("reached") - F.col("_size") / 2 < F.col("part"))
+            .groupBy("_source").agg(F.max("_draw").alias("last")))
+    return (goals.join(more, F.col("source").eqNullSafe(F.col("_source")), "left")
+            .select(F.col("source").alias("_source"), "source_size", "target", "whole", "last"))
 
 
 def source_sizes(documents: DataFrame) -> DataFrame:
-    return documents.groupBy("source").agg(F.sum("size").alias("source_size"))
+    return documents.groupBy("source").agg(F.sum("_size").alias("source_size"))
+
+
+def planned(documents: DataFrame, budget: float = BUDGET, max_epochs: float = MAX_EPOCHS, seed: int = 0) -> DataFrame:
+    """Add _size, _source, source_size, target and ``_times``, how often the mix of cycled weights takes each document.
+
+    Only sizes and hashes are shuffled to find the cut-offs, of which there is
+    one a source; each document is then decided where it is. Rows of equal id
+    and text are taken alike, and documents without words for whole repetitions
+    only. NULL is a source like any other. Equal inputs and seeds give equal mixes,
+    and an empty table gives an empty one.
+    """
+    rows = sized(documents, seed)
+    draws = saved(rows.select("source", "_size", "_draw"), "mix-sizes")
+    targets = saved(water_fill(cycled_weights(source_sizes(draws)), budget, max_epochs), "mix-targets")
+    cuts = saved(cut_offs(draws, targets), "mix-cut-offs")
+    more = F.coalesce(F.col("_draw") <= F.col("last"), F.lit(False)).cast("long")
+    return (rows.join(cuts, F.col("source").eqNullSafe(F.col("_source")))
+            .withColumn("_times", (F.col("whole") + more).cast("long")))
 
 
 def mix_plan(documents: DataFrame, budget: float = BUDGET, max_epochs: float = MAX_EPOCHS, seed: int = 0) -> DataFrame:
     """Size, target and repetitions of every document under the cycled weights."""
-    sized = saved(documents.select("doc_id", "source", F.size(words(F.col("text"))).cast("long").alias("size")), "mix-sizes")
-    targets = saved(water_fill(cycled_weights(source_sizes(sized)), budget, max_epochs), "mix-targets")
-    return repetitions(sized, targets, seed)
+    rows = planned(documents.select("doc_id", "source", "text"), budget, max_epochs, seed)
+    return rows.select("doc_id", "source", F.col("_size").alias("size"), "source_size", "target", F.col("_times").alias("repeats"))
 
 
 def mix_documents(documents: DataFrame) -> DataFrame:
-    """The documents of the mix, each as often as it is taken, with all their columns.
-
-    Only the plan's ids and counts are shuffled to number the documents; the
-    texts are moved at most once, to meet them. Rows with equal doc_id, source
-    and size share their repetitions out among themselves.
-    """
-    size = F.size(words(F.col("text"))).cast("long")
-    plan = mix_plan(documents.select("doc_id", "source", "text"))
-    counts = plan.groupBy(F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.col("size").alias("_size")).agg(
-        F.sum("repeats").alias("_repeats"), F.count("*").alias("_rows"))
-    counts = saved(counts.select("_id", "_source", "_size", F.ceil(F.col("_repeats") / F.col("_rows")).cast("int").alias("_times")).where("_times > 0"), "mix-counts")
-    taken = documents.select(F.struct("*").alias("_row"), "doc_id", "source", size.alias("_words"))
-    met = taken.join(counts, taken["doc_id"].eqNullSafe(counts["_id"]) & taken["source"].eqNullSafe(counts["_source"]) & (taken["_words"] == counts["_size"]))
-    return met.withColumn("_time", F.explode(F.sequence(F.lit(1), F.col("_times")))).select("_row.*")
+    """The documents of the mix, each as often as mix_plan() takes it, with all their columns."""
+    rows = planned(documents.select(F.struct("*").alias("_row"), "doc_id", "source", "text")).where("_times > 0")
+    return rows.select("_row", F.explode(F.sequence(F.lit(1), F.col("_times").cast("int")))).select("_row.*")
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
