@@ -26,6 +26,9 @@ CROWD, PART = 4096, 256
 # The rows of a large bucket are dealt to so many tasks in a join.
 SPLIT = 16
 
+# Bits that mark the documents to be dropped: 16 MB, whatever their number.
+SLOTS = 1 << 27
+
 _SAMPLES = BANDS * BAND_SAMPLES
 _SEEDS = text_arrays.mix(np.arange(1, _SAMPLES + 1, dtype=np.uint64)) | np.uint64(1)
 _X = np.linspace(0, 40, 400_001)
@@ -377,9 +380,20 @@ def drop_near_duplicates(documents: DataFrame) -> DataFrame:
     def rows(df: DataFrame, of: DataFrame) -> Column:
         return (df["doc_id"] == of["_copy"]) & (F.md5(df["text"]) == of["_digest"])
 
+    def slot(doc_id: Column, digest: Column) -> Column:
+        return F.pmod(F.xxhash64(doc_id, digest), F.lit(SLOTS))
+
     found = near_duplicates(documents).select(F.col("doc_id").alias("_copy"), F.col("digest").alias("_digest"), "stands")
     others = saved(found.where("not stands").select("_copy", "_digest").distinct(), "dropped-copies")
-    kept = documents.join(others, rows(documents, others), "left_anti")
+    # A row whose slot is empty can't be one of them and stays where it is; only the rest is looked up.
+    taken = (others.select(slot(F.col("_copy"), F.col("_digest")).alias("_slot")).groupBy(F.expr("_slot div 32768").alias("_page"))
+             .agg(F.bitmap_construct_agg(F.col("_slot") % 32768).alias("_bits")))
+    placed = documents.withColumn("_slot", slot(F.col("doc_id"), F.md5("text")))
+    marked = placed.join(F.broadcast(taken), F.expr("_slot div 32768") == F.col("_page"), "left")
+    byte = F.conv(F.hex(F.expr("substring(_bits, cast(_slot % 32768 div 8 as int) + 1, 1)")), 16, 10).cast("int")
+    hit = F.coalesce(F.getbit(byte, (F.col("_slot") % 8).cast("int")) == 1, F.lit(False))
+    sure, unsure = (marked.where(test).select(*documents.columns) for test in (~hit, hit))
+    kept = sure.unionByName(unsure.join(others, rows(unsure, others), "left_anti"))
     twice = saved(found.where("stands").groupBy("_copy", "_digest").count().where("count > 1"), "repeated-rows")
     if twice.isEmpty():
         return kept
