@@ -12,16 +12,21 @@ LEAF_BYTES = 1 << 18
 FANOUT = 16
 
 
+def hashed(records: DataFrame) -> DataFrame:
+    """Replace the bytes in ``record`` by their length and SHA-256 digest; NULL counts as no bytes."""
+    body = F.coalesce("record", F.lit(b""))
+    return records.withColumns({"length": F.octet_length(body).cast("long"), "digest": F.sha2(body, 256)}).drop("record")
+
+
 def record_hashes(records: DataFrame) -> DataFrame:
     """file, offset, length and SHA-256 digest of each record; repeated rows count once.
 
-    ``records`` has one row a record: file, offset, and its bytes in ``record``.
-    NULL bytes are hashed as none. A row without file or offset has no place in
+    ``records`` has one row a record: file, offset, and its bytes in ``record``,
+    or what hashed() makes of them. A row without file or offset has no place in
     an archive and is left out.
     """
-    body = F.coalesce("record", F.lit(b""))
-    return (records.where("file is not null and offset is not null")
-            .select("file", F.col("offset").cast("long"), F.octet_length(body).cast("long").alias("length"), F.sha2(body, 256).alias("digest")).distinct())
+    placed = records.where("file is not null and offset is not null")
+    return (hashed(placed) if "record" in records.columns else placed).select("file", F.col("offset").cast("long"), "length", "digest").distinct()
 
 
 def parents(nodes: DataFrame, width: int) -> DataFrame:
@@ -42,6 +47,9 @@ def tree(hashes: DataFrame, height: int) -> list[DataFrame]:
 def audit(first: DataFrame, second: DataFrame) -> DataFrame:
     """The records in which two replicas differ: file, offset, status, and length and digest in each.
 
+    Both sides are as for record_hashes(). Hashing them where they are read
+    keeps the records' bytes out of every later join.
+
     The roots of each file are compared, then only the children of nodes that
     differ, down to the records. Status is ``altered``, or ``missing`` for a
     record that only the first replica has and ``extra`` for one that only the
