@@ -6,24 +6,36 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sessionlens.sources.actions import NORMALIZED_ACTIONS_SQL, load_actions
+from sessionlens.tables import written
 
 
 def next_pages(actions: DataFrame, *visit: str) -> DataFrame:
     """Each timed action's page and the page after it in the same ``visit``.
 
     ``next`` is a struct, which tells a visit's last action (NULL) from a step
-    to an unknown page.
+    to an unknown page. The rows are dealt by ranges of visit and time, so a
+    very long visit runs through several partitions. Only a partition's last row
+    can have its successor elsewhere: it is the first row of the next partition.
     """
-    in_order = Window.partitionBy(*visit).orderBy("action_time", "page_id")
-    return (actions.where(F.col("action_time").isNotNull())
-            .select(*visit, F.col("page_id").alias("from_page_id"), F.lead(F.struct("page_id")).over(in_order).alias("next")))
+    rows = actions.where(F.col("action_time").isNotNull()).select(*visit, "action_time", "page_id")
+    # Range bounds are sampled and may fall elsewhere a second time, so all that follows reads one written table.
+    parts = written(rows.repartitionByRange(*rows.columns).withColumn("_part", F.spark_partition_id()), "visits-in-order")
+    ends = parts.groupBy("_part").agg(F.min(F.struct(*rows.columns)).alias("first"), F.max(F.struct(*visit)).alias("last"))
+    following = F.lead("first").over(Window.partitionBy(F.lit(0)).orderBy("_part"))
+    ends = ends.withColumn("following", following).where(F.struct(*[F.col("following")[c].alias(c) for c in visit]) == F.col("last"))
+    ends = ends.select(F.col("_part").alias("_of"), "last", F.struct(F.col("following.page_id").alias("page_id")).alias("_across"))
+    in_order = Window.partitionBy("_part", *visit).orderBy("action_time", "page_id")
+    # At most one row a partition, so these go to every task.
+    return (parts.withColumn("_next", F.lead(F.struct("page_id")).over(in_order))
+            .join(F.broadcast(ends), (F.col("_part") == F.col("_of")) & (F.struct(*visit) == F.col("last")), "left")
+            .select(*visit, F.col("page_id").alias("from_page_id"), F.coalesce("_next", "_across").alias("next")))
 
 
 def transitions(actions: DataFrame) -> DataFrame:
     """Count the steps from each page to the next, over normalized actions.
 
-    Only the window shuffles action rows. Its partitioning by session serves the
-    first count too, after which at most one row per page pair and session moves.
+    Steps are counted by session before they are moved, so at most one row per
+    page pair and session leaves each task.
     """
     steps = (next_pages(actions, "session_id").where(F.col("next").isNotNull())
              .groupBy("session_id", "from_page_id", F.col("next.page_id").alias("to_page_id")).agg(F.count(F.lit(1)).alias("steps")))
