@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -34,6 +35,11 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str, st
                         for h, p, v in longest])
 
 
+def rule_words(rules: Sequence[tuple[str, str, str]]) -> list[str]:
+    """The words in the rules' hosts and paths."""
+    return sorted({word for host, path, _ in rules for word in re.findall("[a-z0-9]+", f"{host}{path}".lower())})
+
+
 def word_counts(names: DataFrame, html: DataFrame) -> DataFrame:
     """How often each part of a ``name`` is a word of the pages' text: name, part, n; and all words' total as part "".
 
@@ -89,6 +95,8 @@ def judge(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES) -> Da
     A rule decides where one covers the address. What rules decide also
     teaches multinomial naive Bayes which words of hosts and paths speak for
     blocking, and that judges the rest: above even odds an address is blocked.
+    Top-level domains and the words that rules are written with aren't among
+    these, or the classifier would only learn the rules again.
     Each different address is judged once. If rules never block or never allow
     anything here, or an address has no words, the rest is judged by the share
     of either verdict; without any decided address it is allowed.
@@ -98,12 +106,14 @@ def judge(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES) -> Da
     addresses = saved(placed.groupBy("host", "path").agg(F.count("*").alias("pages")).withColumn("_rule", matching_rule(F.col("host"), F.col("path"), rules)), "addresses")
 
     # The part of a host that its owner chose: without dots, and cut into words.
-    labels = addresses.select("host").distinct().select("host", F.explode(F.split("host", "[^a-z0-9]+")).alias("name")).where("name <> ''")
+    chosen = F.regexp_replace("host", r"\.[^.]*$", "")
+    labels = addresses.select("host").distinct().select("host", F.explode(F.split(chosen, "[^a-z0-9]+")).alias("name")).where("name <> ''")
     labels = saved(labels, "host-names")
     words = segmented(labels.select("name").distinct(), pages.select("html"))
     host_words = saved(labels.join(words, "name").select("host", F.explode("words").alias("token")), "host-words")
     path_words = addresses.select("host", "path", "_rule", "pages", F.explode_outer(F.split(F.lower("path"), "[^a-z0-9]+")).alias("token")).where("token <> ''")
-    tokens = saved(addresses.join(host_words, "host").select("host", "path", "_rule", "pages", "token").union(path_words), "address-words")
+    tokens = saved(addresses.join(host_words, "host").select("host", "path", "_rule", "pages", "token").union(path_words)
+                   .where(~F.col("token").isin(rule_words(rules))), "address-words")
 
     blocked = F.sum(F.when(F.col("_rule.verdict") == "block", F.col("pages")).otherwise(0))
     allowed = F.sum(F.when(F.col("_rule.verdict") == "allow", F.col("pages")).otherwise(0))
