@@ -2,7 +2,7 @@
 
 import pytest
 
-from sessionlens.operators import (baskets, cohort, funnel, graph, ledger, log_audit, lookup, page_flow, products, ranking,
+from sessionlens.operators import (baskets, category_totals, cohort, funnel, graph, ledger, log_audit, lookup, page_flow, products, ranking,
                                   records, report_tasks, sampling, sessions, staff, statements, tasks)
 from sessionlens.plans import session_task
 from sessionlens.sources import actions, catalog, cells, delimited
@@ -35,6 +35,7 @@ CHECKS = [
     ("account_statements", statements.account_statements, statements.ACCOUNT_STATEMENTS_SQL),
     ("products_ordered_together", baskets.products_ordered_together, baskets.PRODUCTS_ORDERED_TOGETHER_SQL),
     ("streaming_search_trends", search_trends.streaming_search_trends, search_trends.SEARCH_TRENDS_SQL),
+    ("category_report_totals", category_totals.category_report_totals, category_totals.CATEGORY_REPORT_TOTALS_SQL),
     ("category_counts", ranking.category_counts, ranking.CATEGORY_COUNTS_SQL),
     ("top_categories", ranking.top_categories, ranking.TOP_CATEGORIES_SQL),
     ("top_category_session_clicks", ranking.top_category_session_clicks, ranking.TOP_CATEGORY_SESSION_CLICKS_SQL),
