@@ -35,7 +35,9 @@ def least_shingles(shingles: Column, size: Column) -> Column:
 
 def similarity(a: Column, b: Column) -> Column:
     """Weighted Jaccard similarity of two shingle arrays, each shingle weighing as often as it occurs."""
-    often = lambda values, x: F.size(F.filter(values, lambda y: y == x))
+    def often(values: Column, x: Column) -> Column:
+        return F.size(F.filter(values, lambda y: y == x))
+
     shared = F.aggregate(F.array_intersect(a, b), F.lit(0), lambda n, x: n + F.least(often(a, x), often(b, x)))
     return shared / (F.size(a) + F.size(b) - shared)
 
