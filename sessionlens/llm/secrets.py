@@ -77,11 +77,15 @@ def randomness(tokens: Column) -> Column:
             base = F.lit(len(alphabet)) if base is None else F.when(fits, F.lit(len(alphabet))).otherwise(base)
         return F.struct(x["start"].alias("start"), x["end"].alias("end"), code.alias("code"), base.alias("base"))
 
+    def total(values: Column) -> Column:
+        return F.aggregate(values, F.lit(0.0), lambda s, v: s + v)
+
     def counted(x: Column) -> Column:
+        def high(c: Column) -> Column:
+            return (c * 2 >= x["base"]).cast("int")
+
         code, n = x["code"], F.size(x["code"])
         following = F.slice(code, 2, n)
-        high = lambda c: (c * 2 >= x["base"]).cast("int")
-        total = lambda values: F.aggregate(values, F.lit(0.0), lambda s, v: s + v)
         mean = total(code) / n
         return F.struct(
             x["start"].alias("start"), x["end"].alias("end"), n.alias("n"), x["base"].alias("base"),

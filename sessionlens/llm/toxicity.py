@@ -41,11 +41,13 @@ def telling(texts: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray) -> n
     overall share must exceed the number of features tried, so that next to
     none gets in by chance however many rare words there are.
     """
+    def log(x: np.ndarray) -> np.ndarray:
+        return np.log(np.maximum(x, 1e-300))
+
     distinct = [np.unique(f) for f, _ in texts]
     seen = np.bincount(np.concatenate(distinct), minlength=FEATURES)
     toxic = np.bincount(np.concatenate([f for f, label in zip(distinct, labels, strict=True) if label]), minlength=FEATURES)
     rate = labels.mean()
-    log = lambda x: np.log(np.maximum(x, 1e-300))
     share = toxic / np.maximum(seen, 1)
     ratio = toxic * (log(share) - log(rate)) + (seen - toxic) * (log(1 - share) - log(1 - rate))
     return np.flatnonzero((share > rate) & (ratio > np.log(np.count_nonzero(seen > 1) + 1)))
