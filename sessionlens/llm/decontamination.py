@@ -1,4 +1,4 @@
-"""Finding benchmark items inside documents, by comparing item-sized windows."""
+"""Finding benchmark items inside documents, by SimHash of item-sized windows."""
 
 from __future__ import annotations
 
@@ -9,6 +9,10 @@ from sessionlens.llm.tables import read_table, saved
 
 # Least multiset Jaccard similarity of the five-word shingles of a window and an item.
 SIMILARITY = 0.8
+# Fingerprints have 128 bits, in two halves. At the threshold about 19 differ, and more than RADIUS in one pair of ten thousand.
+RADIUS = 35
+# Each half has six blocks. Of two fingerprints within RADIUS, one of the twelve blocks differs in at most BLOCK_RADIUS bits.
+BLOCK_BITS, BLOCK_RADIUS = 11, 2
 
 
 def shingled(rows: DataFrame) -> DataFrame:
@@ -24,13 +28,24 @@ def shingled(rows: DataFrame) -> DataFrame:
     return hashed.withColumn("_shingles", five).drop("_hashes")
 
 
-def least_shingles(shingles: Column, size: Column) -> Column:
-    """The least shingles of a text; of two similar texts, the longer with ``size`` shingles, they have one in common.
+def simhash(shingles: Column) -> Column:
+    """64 bits, each the majority among the shingles; a repeated shingle votes each time."""
+    def bit(b: Column) -> Column:
+        votes = F.aggregate(shingles, F.lit(0), lambda n, s: n + F.getbit(s, b).cast("int"))
+        return F.when(votes * 2 > F.size(shingles), F.call_function("shiftleft", F.lit(1).cast("long"), b)).otherwise(F.lit(0).cast("long"))
 
-    Such texts share at least SIMILARITY * size shingles, so the least one that
-    they share is among the first of either, in order.
-    """
-    return F.array_distinct(F.slice(F.sort_array(shingles), 1, F.floor(size * (1 - SIMILARITY) + 1e-6).cast("int") + 1))
+    return F.aggregate(F.sequence(F.lit(0), F.lit(63)), F.lit(0).cast("long"), lambda bits, b: bits.bitwiseOR(bit(b)))
+
+
+def with_fingerprint(rows: DataFrame, shingles: str, names: tuple[str, str]) -> DataFrame:
+    """Add both halves of the fingerprint of ``shingles``."""
+    return rows.withColumns({names[0]: simhash(F.col(shingles)), names[1]: simhash(F.transform(shingles, lambda s: F.xxhash64(s)))})
+
+
+def blocks(halves: tuple[str, str]) -> Column:
+    """(block, value) of every block of a fingerprint."""
+    return F.array(*[F.struct(F.lit(64 * i + at).alias("block"), F.shiftrightunsigned(half, at).bitwiseAND(F.lit(2**BLOCK_BITS - 1)).alias("value"))
+                     for i, half in enumerate(halves) for at in range(0, 64, BLOCK_BITS)])
 
 
 def similarity(a: Column, b: Column) -> Column:
@@ -51,15 +66,17 @@ def contaminated(documents: DataFrame, items: DataFrame) -> DataFrame:
     """The benchmark items that documents contain: _row, doc_id, item_id, word_start, n_words, similarity.
 
     Windows as long as an item are laid wherever a document has five words in a
-    row in common with it; a window without any can't be similar. A window and an
-    item are compared shingle by shingle if they have one of their least shingles
-    in common, as similar ones always do. Each item appears once per document,
-    with its most similar window. Items of fewer than five words
-    never match, nor do NULL or shorter texts. Rows with equal doc_id and text
-    count as one.
+    row in common with it; a window without any can't be similar. Every item of
+    the same length whose fingerprint lies within RADIUS of a window's is found
+    by their blocks, and then compared with it shingle by shingle. Each item
+    appears once per document, with its most similar window. Items of fewer than
+    five words never match, nor do NULL or shorter texts. Rows with equal doc_id
+    and text count as one. An empty table of documents or items gives no rows.
     """
     known = shingled(items.select("item_id", "text")).select("item_id", F.col("_shingles").alias("_item"), F.size("_shingles").alias("_size"))
     known = saved(known, "benchmark-texts").where("_size > 0")
+    prints, item_prints = ("_low", "_high"), ("_item_low", "_item_high")
+    known = saved(with_fingerprint(known, "_item", item_prints), "benchmark-items")
     seeds = saved(known.select("_size", F.posexplode("_item").alias("_at", "_shingle")).distinct(), "benchmark-shingles")
 
     # Without _outer, Spark would also filter on the array's size, and work out the array anew for each of its words.
@@ -71,10 +88,16 @@ def contaminated(documents: DataFrame, items: DataFrame) -> DataFrame:
     cut = shingled(texts).select("_row", "doc_id", F.explode_outer(F.transform("_windows", lambda w: F.struct(
         w["start"].alias("start"), w["size"].alias("size"), F.slice("_shingles", w["start"] + 1, w["size"]).alias("shingles")))).alias("_window"))
     cut = saved(cut.select("_row", "doc_id", "_window.*").dropDuplicates(["_row", "start", "size"]), "benchmark-cuts")
-
-    by_shingle = cut.select("_row", "start", "size", F.explode_outer(least_shingles(F.col("shingles"), F.col("size"))).alias("least"))
-    of_items = known.select("item_id", F.col("_size").alias("size"), F.explode_outer(least_shingles(F.col("_item"), F.col("_size"))).alias("least"))
-    near = by_shingle.join(of_items, ["size", "least"]).select("_row", "start", "size", "item_id").distinct()
+    cut = saved(with_fingerprint(cut, "shingles", prints), "benchmark-prints")
+
+    # Items stand in all blocks that differ from theirs in few enough bits, so that windows, which are many, look up each block once.
+    flips = F.array(*[F.lit(flip).cast("long") for flip in range(2**BLOCK_BITS) if flip.bit_count() <= BLOCK_RADIUS])
+    of_items = (known.select("item_id", F.col("_size").alias("size"), *item_prints, F.inline(blocks(item_prints)))
+                .select("item_id", "size", *item_prints, "block", "value", F.explode(flips).alias("flip"))
+                .withColumn("value", F.col("value").bitwiseXOR(F.col("flip"))).drop("flip"))
+    apart = sum(F.bit_count(F.col(a).bitwiseXOR(F.col(b))) for a, b in zip(prints, item_prints, strict=True))
+    near = (cut.select("_row", "start", "size", *prints, F.inline(blocks(prints))).join(of_items, ["size", "block", "value"])
+            .where(apart <= RADIUS).select("_row", "start", "size", "item_id").distinct())
     compared = (near.join(cut, ["_row", "start", "size"]).join(known.select("item_id", "_item"), "item_id")
                 .withColumn("similarity", similarity(F.col("shingles"), F.col("_item"))).where(F.col("similarity") >= SIMILARITY))
     best = compared.groupBy("_row", "item_id").agg(F.max(F.struct("similarity", -F.col("start"), "size", "doc_id")).alias("best"))
@@ -82,7 +105,7 @@ def contaminated(documents: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def drop_contaminated(documents: DataFrame, items: DataFrame) -> DataFrame:
-    """The documents that contain no benchmark item, with all their columns."""
+    """The documents that contain no benchmark item, with all their columns; those with a NULL or empty text stay."""
     leaks = saved(contaminated(documents, items).select(F.col("_row").alias("_leak")).distinct(), "benchmark-leaks")
     return documents.join(leaks, F.xxhash64(documents["doc_id"], documents["text"]) == leaks["_leak"], "left_anti")
 
