@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,28 +29,72 @@ FALSE_DISCOVERIES = 0.01
 # Upper ends of the length classes in which tokens are compared.
 LENGTHS = (32, 64)
 
-SPAN = "struct<start:int,end:int,size:int,token:string>"
+# Running results are worked out in blocks of so many values.
+BLOCK = 256
+
+
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value worked out once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def running(values: Column, join: Callable[[Column, Column], Column]) -> Column:
+    """The result of ``join`` over each value and all before it; ``join`` gets NULL before the first.
+
+    Adding to an array copies it, so only blocks are built up value by value.
+    """
+    def along(block: Column) -> Column:
+        return F.aggregate(block, F.array().cast("array<int>"), lambda done, x: F.concat(done, F.array(join(F.get(done, F.size(done) - 1), x))))
+
+    def shifted(blocks: Column) -> Column:
+        return let(along(F.transform(blocks, lambda b: F.element_at(b, -1))), lambda ends: F.flatten(
+            F.transform(blocks, lambda b, i: let(F.get(ends, i - 1), lambda before: F.transform(b, lambda x: join(before, x))))))
+
+    starts = F.sequence(F.lit(1), F.greatest(F.size(values), F.lit(1)), F.lit(BLOCK))
+    blocks = F.filter(F.transform(starts, lambda at: along(F.slice(values, at, BLOCK))), lambda b: F.size(b) > 0)
+    return let(blocks, shifted)
 
 
 def matches(text: Column, pattern: str, group: int = 0) -> Column:
     """All matches from the left with start, end, and the size of ``group``.
 
-    Offsets count code points. A match starts after the pieces of text and the
-    matches before it, so one running sum over both places them all.
+    Offsets count code points. A match ends after the pieces of text and the
+    matches up to it, so running sums place them all.
     """
     gaps = F.split(text, pattern, -1)
     found = F.arrays_zip(gaps.alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("token"),
                          F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("part"))
+    sized = F.transform(found, lambda x: F.struct(x["token"].alias("token"), F.length(x["part"]).alias("size"), F.length(x["gap"]).alias("gap"),
+                                                  F.coalesce(F.length(x["token"]), F.lit(0)).alias("length")))
+
+    def placed(found: Column) -> Column:
+        ends = running(F.transform(found, lambda x: x["gap"] + x["length"]), lambda before, x: F.coalesce(before, F.lit(0)) + x)
+        spans = F.zip_with(found, ends, lambda x, end: F.struct((end - x["length"]).alias("start"), end.alias("end"), x["size"].alias("size"), x["token"].alias("token")))
+        return F.filter(spans, lambda x: x["token"].isNotNull())
+
+    return F.when(text.rlike(pattern), let(sized, placed)).otherwise(F.array().cast("array<struct<start:int,end:int,size:int,token:string>>"))
+
+
+def apart_from(tokens: Column, known: Column) -> Column:
+    """The ``tokens`` that overlap none of the ``known`` spans.
+
+    In order of their starts, a token overlaps a known span before it if one of
+    these ends after the token's start, and one behind it if the next starts
+    before the token's end.
+    """
+    def clear(spans: Column) -> Column:
+        ends = running(F.transform(spans, lambda x: F.when(x["token"].isNull(), x["end"])), F.greatest)
+        starts = F.reverse(running(F.reverse(F.transform(spans, lambda x: F.when(x["token"].isNull(), x["start"]))), F.least))
+        facts = F.arrays_zip(spans.alias("span"), ends.alias("reached"), starts.alias("next"))
+        free = F.filter(facts, lambda x: x["span"]["token"].isNotNull() & (F.coalesce(x["reached"], F.lit(0)) <= x["span"]["start"])
+                        & (x["next"].isNull() | (x["next"] >= x["span"]["end"])))
+        return F.transform(free, lambda x: F.struct(x["span"]["start"].alias("start"), x["span"]["end"].alias("end"), x["span"]["token"].alias("token")))
 
-    def place(state: Column, x: Column) -> Column:
-        start = state["at"] + F.length(x["gap"])
-        end = start + F.coalesce(F.length(x["token"]), F.lit(0))
-        span = F.struct(start.alias("start"), end.alias("end"), F.length(x["part"]).alias("size"), x["token"].alias("token"))
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span.cast(SPAN))).alias("spans"))
+    def marked(spans: Column, token: Callable[[Column], Column]) -> Column:
+        return F.transform(spans, lambda x: F.struct(x["start"].alias("start"), token(x).alias("token"), x["end"].alias("end")))
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("spans"))
-    placed = F.aggregate(found, start, place, lambda s: F.filter(s["spans"], lambda x: x["token"].isNotNull()))
-    return F.when(text.rlike(pattern), placed).otherwise(F.array().cast(f"array<{SPAN}>"))
+    # NULL sorts first, so a known span comes before a token with the same start.
+    return let(F.sort_array(F.concat(marked(known, lambda x: F.lit(None).cast("string")), marked(tokens, lambda x: x["token"]))), clear)
 
 
 def tail(z: Column) -> Column:
@@ -148,8 +194,7 @@ def find_secrets(documents: DataFrame) -> DataFrame:
     scanned = documents.select("doc_id", *[known_form(text, *form).alias(name) for name, form in FORMS.items()],
                                matches(text, TOKEN).alias("_tokens"))
     scanned = saved(scanned, "secret-spans")
-    known = F.concat(*FORMS)
-    fresh = F.filter("_tokens", lambda t: ~F.exists(known, lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])))
+    fresh = apart_from(F.col("_tokens"), F.concat(*FORMS))
     tested = saved(scanned.withColumn("_tokens", randomness(fresh)), "secret-tokens")
     limits = text_limits(tested.select(F.inline("_tokens")))
     random = F.filter("_tokens", lambda t: t["doubt"] < F.element_at(F.array(*map(F.lit, limits)), length_class(t["n"]) + 1))
