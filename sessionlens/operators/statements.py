@@ -16,6 +16,18 @@ def _only(values: Column) -> Column:
     return F.when(F.size(values) == 1, F.get(values, F.lit(0)))
 
 
+def valid_postings(ledger: DataFrame) -> DataFrame:
+    """Debits and credits, repeated rows once, each with its ``prior`` balance."""
+    debit, amount = F.col("way") == F.lit(DEBIT), F.col("jyje")
+    return (ledger.distinct().withColumn("way", strip_space("jdbz")).where(F.col("way").isin(DEBIT, CREDIT))
+            .withColumn("prior", F.round(F.when(debit, F.col("zhye") + amount).otherwise(F.col("zhye") - amount), 2)))
+
+
+def final_balance(after: str, before: str) -> Column:
+    """The one balance that was left but not started from; NULL if there is not exactly one."""
+    return _only(F.array_except(after, before))
+
+
 def daily_statements(ledger: DataFrame) -> DataFrame:
     """One row per account and day: totals, opening and closing balance, and whether they add up.
 
@@ -25,16 +37,14 @@ def daily_statements(ledger: DataFrame) -> DataFrame:
     postings are first summed up by second, and days need no sorting.
     """
     debit, amount = F.col("way") == F.lit(DEBIT), F.col("jyje")
-    postings = (ledger.distinct().withColumn("way", strip_space("jdbz")).where(F.col("way").isin(DEBIT, CREDIT))
-                .withColumn("prior", F.round(F.when(debit, F.col("zhye") + amount).otherwise(F.col("zhye") - amount), 2)))
-    seconds = postings.groupBy(*ACCOUNT_DAY, F.col("hxjysj").try_cast("bigint").alias("time")).agg(
+    seconds = valid_postings(ledger).groupBy(*ACCOUNT_DAY, F.col("hxjysj").try_cast("bigint").alias("time")).agg(
         F.count(F.lit(1)).alias("n"), F.sum(F.when(debit, amount)).alias("debits"), F.sum(F.when(~debit, amount)).alias("credits"),
         F.collect_set("zhye").alias("after"), F.collect_set("prior").alias("before"))
     days = seconds.groupBy(*ACCOUNT_DAY).agg(
         F.sum("n").alias("posting_count"),
         F.coalesce(F.sum("debits"), F.lit(0.0)).alias("debit_total"), F.coalesce(F.sum("credits"), F.lit(0.0)).alias("credit_total"),
         F.min_by(_only(F.array_except("before", "after")), "time").alias("opening_balance"),
-        F.max_by(_only(F.array_except("after", "before")), "time").alias("closing_balance"))
+        F.max_by(final_balance("after", "before"), "time").alias("closing_balance"))
     expected = F.col("opening_balance") + F.col("credit_total") - F.col("debit_total")
     return days.withColumn("balanced", F.round(expected, 2) == F.round("closing_balance", 2))
 

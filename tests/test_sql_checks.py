@@ -2,7 +2,7 @@
 
 import pytest
 
-from sessionlens.operators import (baskets, category_totals, cohort, funnel, graph, ledger, log_audit, lookup, page_flow, products, ranking,
+from sessionlens.operators import (balances, baskets, category_totals, cohort, funnel, graph, ledger, log_audit, lookup, page_flow, page_paths, products, ranking,
                                   records, report_tasks, sampling, sessions, staff, statements, tasks)
 from sessionlens.plans import session_task
 from sessionlens.sources import actions, catalog, cells, delimited
@@ -33,6 +33,8 @@ CHECKS = [
     ("run_product_tasks", report_tasks.run_product_tasks, report_tasks.RUN_PRODUCT_TASKS_SQL),
     ("action_log_audit", log_audit.action_log_audit, log_audit.ACTION_LOG_AUDIT_SQL),
     ("account_statements", statements.account_statements, statements.ACCOUNT_STATEMENTS_SQL),
+    ("balance_as_of", balances.balance_as_of, balances.BALANCE_AS_OF_SQL),
+    ("frequent_page_paths", page_paths.frequent_page_paths, page_paths.FREQUENT_PAGE_PATHS_SQL),
     ("products_ordered_together", baskets.products_ordered_together, baskets.PRODUCTS_ORDERED_TOGETHER_SQL),
     ("streaming_search_trends", search_trends.streaming_search_trends, search_trends.SEARCH_TRENDS_SQL),
     ("category_report_totals", category_totals.category_report_totals, category_totals.CATEGORY_REPORT_TOTALS_SQL),
