@@ -80,6 +80,16 @@ class _Rounds:
         return out, dict(seen.get)
 
 
+def shuffled(df: DataFrame) -> DataFrame:
+    """Mark a table to be joined by shuffling both sides, whatever its size.
+
+    A broadcast would pass it through the driver. The rounds join dozens of
+    tables small enough for that, which adds up to more than the driver
+    should handle.
+    """
+    return df.hint("merge")
+
+
 def edge_pairs(edges: DataFrame) -> DataFrame:
     """Distinct directed (src, dst) pairs without self-loops."""
     return (edges.select(F.col("src_code").alias("src"), F.col("dst_code").alias("dst"))
@@ -172,7 +182,7 @@ def _jump(r: _Rounds, chain: DataFrame) -> DataFrame:
     ids = chain.select(F.col("x").alias("end"), F.lit(True).alias("in_chain"))
     first_done = F.col("in_chain").isNull()
     state = (chain.select("x", F.col("nxt").alias("end"), F.col("x").alias("low"))
-             .join(ids, "end", "left")
+             .join(shuffled(ids), "end", "left")
              .select("x", "end", F.when(first_done, F.col("x")).alias("last"), "low", first_done.alias("done")))
     state, counts = r.step(state, open=~F.col("done"))
     while True:
@@ -180,7 +190,7 @@ def _jump(r: _Rounds, chain: DataFrame) -> DataFrame:
             return state
         ahead = state.select(F.col("x").alias("end"), F.col("end").alias("end2"), F.col("last").alias("last2"),
                              F.col("low").alias("low2"), F.col("done").alias("done2"))
-        moved = state.join(ahead, "end", "left")
+        moved = state.join(shuffled(ahead), "end", "left")
         keep = F.col("done")
         low = F.when(keep, F.col("low")).otherwise(F.least("low", "low2"))
         done = keep | F.coalesce(F.col("done2"), F.lit(False))
@@ -208,24 +218,24 @@ def _cycles(r: _Rounds, pairs: DataFrame) -> DataFrame:
     """
     entering = pairs.groupBy("dst").agg(F.count(F.lit(1)).alias("entering"))
     picked = F.min_by("dst", F.struct("entering", F.xxhash64("src", "dst", F.lit(r.n))))
-    state = r.keep(pairs.join(entering, "dst").groupBy(F.col("src").alias("x")).agg(picked.alias("end")).withColumn("low", F.col("x")))
+    state = r.keep(pairs.join(shuffled(entering), "dst").groupBy(F.col("src").alias("x")).agg(picked.alias("end")).withColumn("low", F.col("x")))
     reached = None
     while True:
         ahead = state.select(F.col("x").alias("end"), F.col("end").alias("next"), F.col("low").alias("low_ahead"))
         low = F.least("low", "low_ahead")
-        state, counts = r.step(state.join(ahead, "end").select("x", F.col("next").alias("end"), low.alias("low"), (low < F.col("low")).alias("lowered")),
+        state, counts = r.step(state.join(shuffled(ahead), "end").select("x", F.col("next").alias("end"), low.alias("low"), (low < F.col("low")).alias("lowered")),
                                lowered=F.col("lowered"))
         state = state.drop("lowered")
         before, reached = reached, state.select("end").distinct().count()
         if reached == before and not counts["lowered"]:
-            return state.join(state.select(F.col("end").alias("x")).distinct(), "x", "left_semi").select("x", F.col("low").alias("rep"))
+            return state.join(shuffled(state.select(F.col("end").alias("x")).distinct()), "x", "left_semi").select("x", F.col("low").alias("rep"))
 
 
 def _merge(r: _Rounds, pairs: DataFrame, merged: DataFrame) -> DataFrame:
     """The edges after each merged vertex is replaced by its representative."""
     for side in ("src", "dst"):
         reps = merged.select(F.col("x").alias(side), "rep")
-        pairs = pairs.join(reps, side, "left").withColumn(side, F.coalesce("rep", side)).drop("rep")
+        pairs = pairs.join(shuffled(reps), side, "left").withColumn(side, F.coalesce("rep", side)).drop("rep")
     return r.keep(pairs.select("src", "dst").where("src <> dst").distinct())
 
 
@@ -237,9 +247,9 @@ def _colour_pass(r: _Rounds, pairs: DataFrame, vertices: DataFrame, most: int, h
     fixpoint. The pass is given up if either search takes more than ``most`` rounds.
     """
     def hop(colour: DataFrame) -> DataFrame:
-        pushed = pairs.join(colour.select(F.col("x").alias("src"), "c"), "src") \
+        pushed = pairs.join(shuffled(colour.select(F.col("x").alias("src"), "c")), "src") \
             .groupBy(F.col("dst").alias("x")).agg(F.min("c").alias("pc"))
-        return colour.join(pushed, "x", "left").select(
+        return colour.join(shuffled(pushed), "x", "left").select(
             "x", F.least("c", F.coalesce("pc", "c")).alias("c"),
             (F.col("moved") | F.coalesce(F.col("pc") < F.col("c"), F.lit(False))).alias("moved"))
 
@@ -253,16 +263,16 @@ def _colour_pass(r: _Rounds, pairs: DataFrame, vertices: DataFrame, most: int, h
             break
     else:
         return None
-    inner = (pairs.join(colour.select(F.col("x").alias("src"), F.col("c").alias("cs")), "src")
-             .join(colour.select(F.col("x").alias("dst"), F.col("c").alias("cd")), "dst")
+    inner = (pairs.join(shuffled(colour.select(F.col("x").alias("src"), F.col("c").alias("cs"))), "src")
+             .join(shuffled(colour.select(F.col("x").alias("dst"), F.col("c").alias("cd"))), "dst")
              .where(F.col("cs") == F.col("cd")).select("src", "dst"))
     inner = r.keep(inner)
     reached = r.keep(colour.where(F.col("x") == F.col("c")).select("x", F.col("c").alias("label")))
     frontier = reached
     for _ in range(most * hops):
-        back = (inner.join(frontier.select(F.col("x").alias("dst"), "label"), "dst")
+        back = (inner.join(shuffled(frontier.select(F.col("x").alias("dst"), "label")), "dst")
                 .select(F.col("src").alias("x"), "label").distinct()
-                .join(reached.select("x"), "x", "left_anti"))
+                .join(shuffled(reached.select("x")), "x", "left_anti"))
         frontier, counts = r.step(back)
         if counts["rows"] == 0:
             return reached
@@ -291,8 +301,8 @@ def strong_labels(edges: DataFrame) -> DataFrame:
             settled.append(ends.select("x", F.col("x").alias("label")))
             # Left unwritten for now: an anti-join over written tables, written
             # with the contraction below or, without one, right after the degrees.
-            pairs = (pairs.join(ends.withColumnRenamed("x", "src"), "src", "left_anti")
-                     .join(ends.withColumnRenamed("x", "dst"), "dst", "left_anti"))
+            pairs = (pairs.join(shuffled(ends.withColumnRenamed("x", "src")), "src", "left_anti")
+                     .join(shuffled(ends.withColumnRenamed("x", "dst")), "dst", "left_anti"))
             deg, counts = r.step(_degrees(pairs), ends=is_end, chain=is_chain)
             if counts["chain"] == 0:
                 pairs = r.keep(pairs)
@@ -303,15 +313,15 @@ def strong_labels(edges: DataFrame) -> DataFrame:
             settled.append(fwd.where(~F.col("done")).select("x", F.col("low").alias("label")))
             # A run's first vertex has a predecessor outside the chain: the
             # run's start. Runs are told apart by their last vertex.
-            starts = (chain.join(chain.select(F.col("x").alias("prv"), F.lit(True).alias("inner")), "prv", "left")
+            starts = (chain.join(shuffled(chain.select(F.col("x").alias("prv"), F.lit(True).alias("inner"))), "prv", "left")
                       .where(F.col("inner").isNull()).select("x", F.col("prv").alias("p")))
-            first = starts.join(fwd.select("x", "last"), "x").select("last", "p")
+            first = starts.join(shuffled(fwd.select("x", "last")), "x").select("last", "p")
             runs = (fwd.where(F.col("done")).select("x", F.col("end").alias("s"), "last")
-                    .join(first, "last").select("x", "p", "s"))
+                    .join(shuffled(first), "last").select("x", "p", "s"))
             contracted.append(runs)
             ids = chain.select("x")
-            kept = (pairs.join(ids.withColumnRenamed("x", "src"), "src", "left_anti")
-                    .join(ids.withColumnRenamed("x", "dst"), "dst", "left_anti"))
+            kept = (pairs.join(shuffled(ids.withColumnRenamed("x", "src")), "src", "left_anti")
+                    .join(shuffled(ids.withColumnRenamed("x", "dst")), "dst", "left_anti"))
             bridges = (runs.select(F.col("p").alias("src"), F.col("s").alias("dst"))
                        .where(F.col("src") != F.col("dst")))
             pairs = r.keep(kept.unionByName(bridges).distinct())
@@ -329,8 +339,8 @@ def strong_labels(edges: DataFrame) -> DataFrame:
             continue
         settled.append(found)
         done = found.select("x")
-        pairs = r.keep(pairs.join(done.withColumnRenamed("x", "src"), "src", "left_anti")
-                       .join(done.withColumnRenamed("x", "dst"), "dst", "left_anti"))
+        pairs = r.keep(pairs.join(shuffled(done.withColumnRenamed("x", "src")), "src", "left_anti")
+                       .join(shuffled(done.withColumnRenamed("x", "dst")), "dst", "left_anti"))
 
     labels = _union(r, settled)
     # Resolve contracted runs, latest level first: a run joins its ends'
@@ -340,15 +350,15 @@ def strong_labels(edges: DataFrame) -> DataFrame:
     for runs in reversed(contracted):
         lp = labels.select(F.col("x").alias("p"), F.col("label").alias("lp"))
         ls = labels.select(F.col("x").alias("s"), F.col("label").alias("ls"))
-        ends = runs.join(lp, "p", "left").join(ls, "s", "left").select(
+        ends = runs.join(shuffled(lp), "p", "left").join(shuffled(ls), "s", "left").select(
             "x", F.coalesce("lp", "p").alias("lp"), F.coalesce("ls", "s").alias("ls"))
         resolved = ends.select(
             "x", F.when(F.col("lp") == F.col("ls"), F.col("lp")).otherwise(F.col("x")).alias("label"))
         labels = r.keep(labels.unionByName(resolved))
     everyone = vertex_ids(edges).withColumnRenamed("vertex_id", "x")
-    labelled = everyone.join(labels, "x", "left").select("x", F.coalesce("label", "x").alias("label"))
+    labelled = everyone.join(shuffled(labels), "x", "left").select("x", F.coalesce("label", "x").alias("label"))
     smallest = labelled.groupBy("label").agg(F.min("x").alias("component_id"))
-    return labelled.join(smallest, "label").select(F.col("x").alias("vertex_id"), "component_id")
+    return labelled.join(shuffled(smallest), "label").select(F.col("x").alias("vertex_id"), "component_id")
 
 
 def _union(r: _Rounds, frames: list[DataFrame]) -> DataFrame:

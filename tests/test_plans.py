@@ -2,7 +2,7 @@
 
 import pytest
 
-from sessionlens.operators import cohort, ranking, sampling, sessions, staff
+from sessionlens.operators import cohort, graph, ranking, sampling, sessions, staff
 from sessionlens.sources import actions
 
 
@@ -52,3 +52,21 @@ def test_bounded_dimension_is_broadcast(spark, sf001):
 def test_no_python_evaluation(spark, sf001, job):
     text = plan(job(spark, sf001))
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text and "PythonUDF" not in text
+
+
+@pytest.fixture
+def guarantees(spark):
+    """Two rings in opposite directions with ways over and one way back, a ring that they lead to, and a tail."""
+    edges = [e for i in range(12) for e in ((i, (i + 1) % 12), (12 + (i + 1) % 12, 12 + i), (i, 12 + i))]
+    edges += [(12, 0), (5, 30), (30, 31), (31, 30), (31, 40)]
+    return spark.createDataFrame([(s, t, 1.0) for s, t in edges], "src_code long, dst_code long, amount double")
+
+
+def test_strong_component_rounds_broadcast_no_table(guarantees, monkeypatch):
+    plans = []
+    keep = graph._Rounds.keep
+    monkeypatch.setattr(graph, "COLOUR_ROUNDS", 1)
+    monkeypatch.setattr(graph._Rounds, "keep", lambda self, df: plans.append(plan(df)) or keep(self, df))
+    labels = graph.strong_labels(guarantees)
+    assert {r["component_id"] for r in labels.collect()} == {0, 30, 40}
+    assert len(plans) > 10 and not [p for p in [*plans, plan(labels)] if "Broadcast" in p]
