@@ -389,7 +389,7 @@ def on_cycles(edges: DataFrame, labels: DataFrame) -> DataFrame:
     """Edge rows whose ends share a strong component, tagged with it (self-loops included)."""
     src = labels.select(F.col("vertex_id").alias("src_code"), F.col("component_id").alias("cs"))
     dst = labels.select(F.col("vertex_id").alias("dst_code"), F.col("component_id").alias("cd"))
-    tagged = edges.join(src, "src_code").join(dst, "dst_code").where(F.col("cs") == F.col("cd"))
+    tagged = edges.join(shuffled(src), "src_code").join(shuffled(dst), "dst_code").where(F.col("cs") == F.col("cd"))
     return tagged.select(F.col("cs").alias("cycle_id"), F.col("src_code").alias("src_id"), "amount",
                          F.col("dst_code").alias("dst_id"))
 

@@ -70,3 +70,9 @@ def test_strong_component_rounds_broadcast_no_table(guarantees, monkeypatch):
     labels = graph.strong_labels(guarantees)
     assert {r["component_id"] for r in labels.collect()} == {0, 30, 40}
     assert len(plans) > 10 and not [p for p in [*plans, plan(labels)] if "Broadcast" in p]
+
+
+def test_edges_on_cycles_are_found_without_a_broadcast(spark, guarantees):
+    labels = spark.createDataFrame([(i, 0) for i in range(24)] + [(30, 30), (31, 30), (40, 40)], "vertex_id long, component_id long")
+    found = graph.on_cycles(guarantees, labels)
+    assert len(found.collect()) == 39 and "Broadcast" not in plan(found)
