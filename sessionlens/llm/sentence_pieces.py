@@ -31,7 +31,7 @@ from sessionlens.llm.tables import read_table
 MODEL = "piece_bpe_32k.model"
 SPACE = "▁"
 # Stretches and pairs of pieces are remembered up to so many, which bounds a task's memory; longer stretches aren't.
-REMEMBERED, LONGEST_REMEMBERED = 500_000, 64
+REMEMBERED, LONGEST_REMEMBERED = 1_000_000, 64
 
 
 def packed_id(i: int) -> bytes:
@@ -42,7 +42,8 @@ def packed_id(i: int) -> bytes:
 class Pieces:
     """Pieces of a model with their packed ids and scores, the packed ids of single bytes, and what the search for pieces needs.
 
-    ``shorter`` gives the next shorter piece that a piece ends with. ``follows``
+    ``shorter`` gives the next shorter piece that a piece ends with, ``matches``
+    finds pieces of two characters or more. ``follows``
     tells for every two characters, numbered by ``number``, whether they stand
     side by side in some piece; 0 is the number of all characters without one.
     """
@@ -61,10 +62,11 @@ class Pieces:
         ids = {model.id_to_piece(i): i for i in range(model.vocab_size()) if not any(test(i) for test in special)}
         matches = ahocorasick.Automaton()
         for piece in ids:
-            matches.add_word(piece, piece)
+            if len(piece) > 1:
+                matches.add_word(piece, piece)
         matches.make_automaton()
         letters = sorted(set("".join(ids)))
-        number = np.zeros(sys.maxunicode + 1, np.uint16)
+        number = np.zeros(sys.maxunicode + 1, np.int32)
         number[[ord(c) for c in letters]] = np.arange(1, len(letters) + 1)
         follows = np.zeros((len(letters) + 1, len(letters) + 1), bool)
         for piece in ids:
@@ -91,22 +93,26 @@ class Pieces:
 
     def stretches(self, text: str) -> list[str]:
         """Cut a text between characters that stand side by side in no piece; no piece crosses such a cut."""
-        codes = self.number[np.frombuffer(text.encode("utf-32-le"), "<u4")]
-        cuts = (np.flatnonzero(~self.follows[codes[:-1], codes[1:]]) + 1).tolist()
+        codes = self.number.take(np.frombuffer(text.encode("utf-32-le"), "<u4"))
+        # One index into the table's rows laid end to end is quicker than two.
+        cuts = (np.flatnonzero(~self.follows.ravel().take(codes[:-1] * len(self.follows) + codes[1:])) + 1).tolist()
         return [text[i:j] for i, j in zip([0, *cuts], [*cuts, len(text)])]
 
 
 class Remembered(dict):
-    """Results of a function of short keys, forgotten all at once when there are too many."""
+    """Results of a function of short keys. When there are too many, those not used for long are forgotten."""
 
     def __init__(self, function: Callable, longest: int = LONGEST_REMEMBERED):
         super().__init__()
-        self.function, self.longest = function, longest
+        self.function, self.longest, self.older = function, longest, {}
 
     def __missing__(self, key):
-        value = self.function(key)
+        value = self.older.get(key)
+        if value is None:
+            value = self.function(key)
         if len(key) <= self.longest:
-            if len(self) >= REMEMBERED:
+            if len(self) >= REMEMBERED // 2:
+                self.older = dict(self)
                 self.clear()
             self[key] = value
         return value
@@ -117,21 +123,29 @@ class Encoder:
 
     def __init__(self, model: sentencepiece.SentencePieceProcessor):
         self.model, self.pieces = model, Pieces.of(model)
-        self.agree = Remembered(lambda pair: self.pieces.merge("".join(pair)) == [p for p in pair if p])
+        self.fitting = Remembered(self.fit)
         self.packed = Remembered(self.pack)
         self.begin, self.end = packed_id(model.bos_id()), packed_id(model.eos_id())
 
+    def fit(self, pair: tuple[str, str]) -> str:
+        """The longest piece that the first of two pieces ends with, itself included, and that gets on with the second; else an empty text."""
+        piece, after = pair
+        if not piece or self.pieces.merge(piece + after) == ([piece, after] if after else [piece]):
+            return piece
+        return self.fitting[self.pieces.shorter.get(piece, ""), after]
+
     def cut(self, text: str) -> list[str]:
         """The pieces of a text; a character that is in no piece stands for itself."""
         # Of the matches that end at a character, the automaton gives the longest first.
         longest = dict(reversed(list(self.pieces.matches.iter(text))))
-        shorter, agree = self.pieces.shorter, self.agree
+        shorter, fitting = self.pieces.shorter, self.fitting
         failed, any_failed = bytearray(len(text) // 8 + 1), False
         taken, after, at = [], "", len(text)
         piece = longest.get(at - 1) or text[-1:]
         while at:
-            while piece and (not agree[piece, after] or any_failed and failed[at - len(piece) >> 3] >> (at - len(piece) & 7) & 1):
-                piece = shorter.get(piece)
+            piece = fitting[piece, after]
+            while any_failed and piece and failed[at - len(piece) >> 3] >> (at - len(piece) & 7) & 1:
+                piece = fitting[shorter.get(piece, ""), after]
             if piece:
                 taken.append(piece)
                 at -= len(piece)
@@ -141,11 +155,12 @@ class Encoder:
                 any_failed = True
                 last = taken.pop()
                 at += len(last)
-                after, piece = taken[-1] if taken else "", shorter.get(last)
+                after, piece = taken[-1] if taken else "", shorter.get(last, "")
         return taken[::-1]
 
     def pack(self, text: str) -> bytes:
-        return b"".join([self.pieces.packed.get(piece) or b"".join([self.pieces.bytes[b] for b in piece.encode()]) for piece in self.cut(text)])
+        packed = self.pieces.packed
+        return b"".join([packed.get(piece) or b"".join([self.pieces.bytes[b] for b in piece.encode()]) for piece in self.cut(text)])
 
     def encode(self, text: str | None) -> bytes:
         return b"".join([self.begin, *map(self.packed.__getitem__, self.pieces.stretches(self.model.normalize(text or ""))), self.end])

@@ -43,6 +43,16 @@ def test_forgotten_stretches_are_encoded_again(library, monkeypatch):
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == library.encode(text, add_bos=True, add_eos=True)
 
 
+def test_frequent_keys_stay_remembered(monkeypatch):
+    monkeypatch.setattr(sentence_pieces, "REMEMBERED", 10)
+    asked = []
+    remembered = sentence_pieces.Remembered(lambda key: asked.append(key) or key.upper())
+    for i in range(100):
+        assert remembered["often"] == "OFTEN" and remembered[f"once {i}"] == f"ONCE {i}"
+        assert len(remembered) + len(remembered.older) <= 10
+    assert asked.count("often") == 1
+
+
 def test_documents_get_ids_and_their_text(spark, model, library):
     rows = [(1, "Some words.\n Others", "x"), (1, "Some words.\n Others", "x"), (None, "é", None), (3, None, "x"), (4, "", "x")]
     documents = spark.createDataFrame(rows, "doc_id long, text string, ids string")
